@@ -157,7 +157,7 @@ def experiment_table(
     enrolled = experiment_assign(sellers, as_of, lookback)
     outcome = early_gmv(enrolled, panel)
     activated = activation_flag(
-        enrolled.select("seller_id").join(distinct_sellers(sellers), "seller_id", "left_semi"),
+        distinct_sellers(sellers).join(enrolled.select("seller_id"), "seller_id", "left_semi"),
         orders,
         activation_days,
     )
