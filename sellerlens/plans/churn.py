@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellerlens.operators import churn
 from sellerlens.plans.defaults import AS_OF
+from sellerlens.sources.publish import publish_table
 from sellerlens.sources.tables import read_table
 
 
@@ -40,8 +41,7 @@ def churn_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_churn_features(spark: SparkSession, tables_dir: str, table: str = "churn_features") -> DataFrame:
     """Build the churn training table, write it as a table and return it."""
-    churn_feature_table(spark, tables_dir).write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+    return publish_table(spark, churn_feature_table(spark, tables_dir), table)
 
 
 def run_churn_base_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
