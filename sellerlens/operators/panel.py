@@ -133,7 +133,11 @@ def seller_month_panel(orders: DataFrame, ad_spend: DataFrame, sellers: DataFram
     ``returned`` ones as returns. Ad spend joins on seller and month, 0.00 when
     absent; months with ads but no order give no row, nor do unknown sellers.
     """
-    current = orders_current_state(orders)
+    return rollup_orders(orders_current_state(orders), ad_spend, sellers)
+
+
+def rollup_orders(current: DataFrame, ad_spend: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Seller-month panel rows from current-state orders (one row per order)."""
     rolled = current.groupBy(
         "seller_id", F.trunc(F.to_date("order_ts"), "month").alias("month")
     ).agg(
