@@ -54,7 +54,10 @@ def stratified_split(
     hashed = features.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))).withColumn(
         "_one", F.lit(1)
     )
-    ranked = exclusive_running_sum(hashed, [label], ["_h", key], "_one", "_rank")
+    # The top 10 bits of a uniform 64-bit hash cut each class into ~1024 equal ranges.
+    ranked = exclusive_running_sum(
+        hashed, [label], ["_h", key], "_one", "_rank", bucket=F.shiftright(F.col("_h"), 54)
+    )
     classes = features.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
     exact = F.col("n_c") * F.lit(share)
     whole = Window.partitionBy(F.lit(1))
