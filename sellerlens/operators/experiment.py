@@ -232,6 +232,11 @@ def _n(c: str) -> Column:
     return F.col(c).cast("double")
 
 
+def _div(num: Column, den: Column) -> Column:
+    """Division that is NULL, not an error, on a zero or NULL divisor."""
+    return F.try_divide(num, F.when(den != 0, den))
+
+
 def mean_test_columns(prefix: str = "") -> list[Column]:
     """Welch test, interval and effect size from moment columns.
 
@@ -241,19 +246,17 @@ def mean_test_columns(prefix: str = "") -> list[Column]:
     """
     n1, n2, m1, m2, v1, v2 = _n("n1"), _n("n2"), F.col("m1"), F.col("m2"), F.col("v1"), F.col("v2")
     diff = m2 - m1
-    se = F.sqrt(v1 / n1 + v2 / n2)
-    t = F.when((n1 >= 2) & (n2 >= 2), F.try_divide(diff, F.when(se != 0, se)))
-    w1, w2 = v1 / n1, v2 / n2
-    dof = F.pow(se, 4) / (w1 * w1 / (n1 - 1) + w2 * w2 / (n2 - 1))
+    w1, w2 = _div(v1, n1), _div(v2, n2)
+    se = F.sqrt(w1 + w2)
+    t = F.when((n1 >= 2) & (n2 >= 2), _div(diff, se))
+    dof = _div(F.pow(se, 4), _div(w1 * w1, n1 - 1) + _div(w2 * w2, n2 - 1))
     p = student_t_two_sided_p(t, dof)
     d = cohens_d_column()
     return [
         round_half_even(m1, 2).alias(prefix + "control_mean"),
         round_half_even(m2, 2).alias(prefix + "treatment_mean"),
         round_half_even(diff, 2).alias(prefix + "abs_lift"),
-        round_half_even(F.try_divide(diff * 100.0, F.when(m1 != 0, m1)), 2).alias(
-            prefix + "rel_lift_pct"
-        ),
+        round_half_even(_div(diff * 100.0, m1), 2).alias(prefix + "rel_lift_pct"),
         round_half_even(t, 3).alias(prefix + "t_stat"),
         round_half_even(p, 5).alias(prefix + "p_value"),
         round_half_even(d, 3).alias(prefix + "cohens_d"),
@@ -268,7 +271,7 @@ def cohens_d_column() -> Column:
     n1, n2 = _n("n1"), _n("n2")
     ss1 = F.when(n1 > 1, (n1 - 1) * F.col("v1")).otherwise(F.lit(0.0))
     ss2 = F.when(n2 > 1, (n2 - 1) * F.col("v2")).otherwise(F.lit(0.0))
-    pooled = F.sqrt(F.try_divide(ss1 + ss2, F.when(n1 + n2 > 2, n1 + n2 - 2)))
+    pooled = F.sqrt(_div(ss1 + ss2, F.when(n1 + n2 > 2, n1 + n2 - 2)))
     return F.when((n1 > 0) & (n2 > 0) & (pooled > 0), (F.col("m2") - F.col("m1")) / pooled)
 
 
@@ -276,7 +279,7 @@ def power_column(alpha: float = 0.05) -> Column:
     """Observed power of the two-sided mean test at the observed effect size, 3 places."""
     z = normal_quantile(1 - alpha / 2)
     n1, n2 = _n("n1"), _n("n2")
-    lam = cohens_d_column() * F.sqrt(n1 * n2 / (n1 + n2))
+    lam = cohens_d_column() * F.sqrt(_div(n1 * n2, n1 + n2))
     power = F.lit(1.0) - normal_cdf(F.lit(z) - lam) + normal_cdf(F.lit(-z) - lam)
     return round_half_even(power, 3)
 
@@ -289,7 +292,7 @@ def mde_column(alpha: float = 0.05, power: float = 0.8) -> Column:
     """
     z = normal_quantile(1 - alpha / 2) + normal_quantile(power)
     n1 = _n("n1")
-    mde = F.when(n1 > 0, F.lit(z) * F.col("sd_all") * F.sqrt(F.lit(2.0) / n1))
+    mde = F.lit(z) * F.col("sd_all") * F.sqrt(_div(F.lit(2.0), n1))
     return round_half_even(mde, 2)
 
 
@@ -297,11 +300,11 @@ def rate_test_columns(prefix: str = "") -> list[Column]:
     """Rate lift with pooled interval and the Yates-corrected 2x2 chi-square test."""
     n1, n2 = _n("rows1"), _n("rows2")
     x1, x2 = _n("x1"), _n("x2")
-    p1 = F.try_divide(x1, F.when(n1 > 0, n1))
-    p2 = F.try_divide(x2, F.when(n2 > 0, n2))
+    p1 = _div(x1, n1)
+    p2 = _div(x2, n2)
     diff = p2 - p1
-    pool = (x1 + x2) / (n1 + n2)
-    se = F.sqrt(pool * (1 - pool) * (1 / n1 + 1 / n2))
+    pool = _div(x1 + x2, n1 + n2)
+    se = F.sqrt(pool * (1 - pool) * (_div(F.lit(1.0), n1) + _div(F.lit(1.0), n2)))
     # |ad - bc| - N/2 is formed exactly in decimal before squaring in double.
     a = F.col("x1").cast("decimal(38,0)")
     b = (F.col("rows1") - F.col("x1")).cast("decimal(38,0)")
@@ -312,15 +315,13 @@ def rate_test_columns(prefix: str = "") -> list[Column]:
         (F.abs(a * d - b * c) - big_n.cast("decimal(38,1)") / 2).cast("double"), F.lit(0.0)
     )
     margins = (n1 * n2) * ((x1 + x2) * (n1 + n2 - x1 - x2))
-    chi2 = F.when(margins > 0, big_n.cast("double") * excess * excess / margins)
+    chi2 = _div(big_n.cast("double") * excess * excess, margins)
     p = chi2_1df_upper_tail(chi2)
     return [
         round_half_even(p1, 4).alias(prefix + "control_rate"),
         round_half_even(p2, 4).alias(prefix + "treatment_rate"),
         round_half_even(diff * 100.0, 2).alias(prefix + "abs_lift_pp"),
-        round_half_even(F.try_divide(diff * 100.0, F.when(p1 != 0, p1)), 2).alias(
-            prefix + "rel_lift_pct"
-        ),
+        round_half_even(_div(diff * 100.0, p1), 2).alias(prefix + "rel_lift_pct"),
         round_half_even(chi2, 3).alias(prefix + "chi2_stat"),
         round_half_even(p, 5).alias(prefix + "p_value"),
         round_half_even((diff - 1.96 * se) * 100.0, 2).alias(prefix + "ci_95_low_pp"),
