@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerlens.sources.tables import (
-    distinct_order_events,
-    distinct_panel,
-    distinct_sellers,
-)
+from sellerlens.sources.tables import distinct_panel, distinct_sellers
 
 ORDER_COLUMNS = [
     "order_id",
@@ -111,10 +107,11 @@ def latest_by_key(df: DataFrame, keys: list[str], order_col: str, columns: list[
 def orders_current_state(orders: DataFrame) -> DataFrame:
     """Each order's current state: its row with the greatest ``ingested_at``.
 
-    Redelivered copies are dropped first; two different rows of one order never
-    share an arrival time, so the pick is deterministic.
+    Two different rows of one order never share an arrival time, and
+    redelivered copies are identical, so the pick needs no separate
+    deduplication pass and is deterministic.
     """
-    return latest_by_key(distinct_order_events(orders), ["order_id"], "ingested_at", ORDER_COLUMNS)
+    return latest_by_key(orders, ["order_id"], "ingested_at", ORDER_COLUMNS)
 
 
 def monthly_ad_spend(ad_spend: DataFrame) -> DataFrame:

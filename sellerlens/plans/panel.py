@@ -9,7 +9,7 @@ from sellerlens import schemas
 from sellerlens.operators import panel as ops
 from sellerlens.session import fresh_location
 from sellerlens.sources.publish import publish_table
-from sellerlens.sources.tables import distinct_order_events, read_table
+from sellerlens.sources.tables import read_table
 from sellerlens.sources.upsert import key_bucket, read_if_exists, upsert_latest
 
 ORDER_BUCKETS = 64
@@ -29,8 +29,8 @@ def run_panel_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_orders(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = ORDER_BUCKETS) -> None:
     """Merge a batch of order events into the current-state order table at ``table_path``."""
-    rows = distinct_order_events(batch).withColumn("bucket", key_bucket(F.col("order_id"), buckets))
-    upsert_latest(spark, table_path, rows, ["order_id"], "ingested_at", "bucket")
+    rows = batch.withColumn("bucket", key_bucket(F.col("order_id"), buckets))
+    upsert_latest(spark, table_path, rows, ["order_id"], "ingested_at", "bucket", cluster_by_partition=True)
 
 
 def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:

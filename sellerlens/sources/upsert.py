@@ -43,17 +43,30 @@ def upsert_latest(
     keys: list[str],
     order_col: str,
     partition_col: str,
+    cluster_by_partition: bool = False,
 ) -> None:
-    """Merge ``batch`` into the table at ``path``: per key, the row with the greatest ``order_col``."""
+    """Merge ``batch`` into the table at ``path``: per key, the row with the greatest ``order_col``.
+
+    With ``cluster_by_partition`` (for hash-bucket partitions, which are
+    uniform) rows are shuffled by the partition column once, the per-key pick
+    reuses that distribution, and each partition is written by a single task.
+    """
     columns = batch.columns
+    group = [*keys, partition_col] if partition_col not in keys else list(keys)
+
+    def pick(rows: DataFrame) -> DataFrame:
+        if cluster_by_partition:
+            rows = rows.repartition(partition_col)
+        return latest_by_key(rows, group, order_col, columns)
+
     existing = read_if_exists(spark, path)
     if existing is None:
-        merged = latest_by_key(batch, keys, order_col, columns)
+        merged = pick(batch)
     else:
         touched = batch.select(partition_col).distinct()
         old = existing.select(*columns).join(F.broadcast(touched), partition_col, "left_semi")
         ensure_checkpoint_dir(spark)
-        merged = latest_by_key(old.unionByName(batch), keys, order_col, columns).checkpoint()
+        merged = pick(old.unionByName(batch)).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
