@@ -65,14 +65,25 @@ def arrival_windows(feed: DataFrame, time_col: str, months: int) -> list[tuple]:
 
 
 def run_orders_current_state(
-    spark: SparkSession, tables_dir: str, table_path: str | None = None, batch_months: int = 12
+    spark: SparkSession,
+    tables_dir: str,
+    table_path: str | None = None,
+    batch_months: int | None = None,
 ) -> DataFrame:
-    """Merge the order feed, in arrival-order batches, into a current-state order table."""
+    """Merge the order feed into a current-state order table.
+
+    By default the whole feed is one batch; with ``batch_months`` it is merged
+    in arrival-order batches of that many months of ``ingested_at``, which
+    ends in the same table.
+    """
     feed = read_table(spark, tables_dir, "seller_orders")
     path = table_path or fresh_location(spark, "orders_current_state")
-    for lo, hi in arrival_windows(feed, "ingested_at", batch_months):
-        day = F.to_date("ingested_at")
-        upsert_orders(spark, path, feed.filter((day >= F.lit(lo)) & (day < F.lit(hi))))
+    if batch_months is None:
+        upsert_orders(spark, path, feed)
+    else:
+        for lo, hi in arrival_windows(feed, "ingested_at", batch_months):
+            day = F.to_date("ingested_at")
+            upsert_orders(spark, path, feed.filter((day >= F.lit(lo)) & (day < F.lit(hi))))
     return read_orders_table(spark, path)
 
 

@@ -134,3 +134,11 @@ def test_csv_round_trip_of_panel_types(spark):
     text = spark.read.text(path).collect()
     assert any("True" in r.value for r in text)
     assert csv_io.read_csv(spark, path, schemas.MONTHLY_METRICS).collect() == df.collect()
+
+
+def test_order_batches_end_in_the_same_table(spark, odd):
+    from sellerlens.plans.panel import run_orders_current_state
+
+    whole = run_orders_current_state(spark, odd)
+    batched = run_orders_current_state(spark, odd, batch_months=6)
+    _same(whole, batched)
