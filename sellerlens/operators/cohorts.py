@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.rounding import round_half_even
@@ -75,6 +75,43 @@ def cohort_retention(
     )
 
 
+
+def cohort_revenue_retention(sellers: DataFrame, panel: DataFrame, max_tenure: int = 12) -> DataFrame:
+    """GMV each signup cohort brings at each tenure, relative to its tenure-0 GMV.
+
+    The revenue view of retention: a cohort that keeps few sellers can still
+    hold its GMV when the survivors grow. Each seller-month counts once and a
+    NULL GMV counts as none. ``revenue_retention`` (4 places) is NULL when the
+    cohort had no row or no positive GMV at tenure 0. Rows exist only where
+    somebody was active. The per-cohort window holds at most
+    ``max_tenure + 1`` rows.
+    """
+    s = distinct_sellers(sellers).select("seller_id", "signup_month")
+    per_tenure = (
+        distinct_panel(panel)
+        .filter(F.col("tenure_months").between(0, max_tenure))
+        .select("seller_id", "tenure_months", "gmv")
+        .join(s, "seller_id")
+        .groupBy("signup_month", "tenure_months")
+        .agg(
+            F.count(F.lit(1)).alias("active_sellers"),
+            F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(18,2)").alias("cohort_gmv"),
+        )
+    )
+    cohort = Window.partitionBy("signup_month")
+    base = F.max(F.when(F.col("tenure_months") == 0, F.col("cohort_gmv"))).over(cohort)
+    return per_tenure.withColumn("base_gmv", base).select(
+        "signup_month",
+        "tenure_months",
+        "active_sellers",
+        "cohort_gmv",
+        "base_gmv",
+        F.when(
+            F.col("base_gmv") > 0,
+            round_half_even(F.col("cohort_gmv").cast("double") / F.col("base_gmv").cast("double"), 4),
+        ).alias("revenue_retention"),
+    )
+
 def retention_matrix(sellers: DataFrame, panel: DataFrame, max_tenure: int = 12) -> DataFrame:
     """Cohort retention pivoted wide: one row per cohort, columns ``m0..m<max_tenure>``.
 

@@ -158,6 +158,64 @@ def rollup_orders(current: DataFrame, ad_spend: DataFrame, sellers: DataFrame) -
     )
 
 
+
+def panel_reconciliation(
+    panel: DataFrame, orders: DataFrame, ad_spend: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """The reported panel against the panel rolled up from the order feed.
+
+    One row per known seller and month present on either side, with each
+    side's orders, GMV and returns and the differences (order feed minus
+    reported). A month missing on one side counts as zero there; a NULL
+    reported GMV stays NULL in its difference. Both sides hold one row per
+    seller-month, so the full outer join has no hot key.
+    """
+    known = distinct_sellers(sellers).select("seller_id")
+    reported = (
+        distinct_panel(panel)
+        .join(known, "seller_id", "left_semi")
+        .select(
+            "seller_id",
+            "month",
+            F.col("orders").alias("reported_orders"),
+            F.col("gmv").alias("reported_gmv"),
+            F.col("returns").alias("reported_returns"),
+            F.lit(True).alias("_r"),
+        )
+    )
+    rolled = seller_month_panel(orders, ad_spend, sellers).select(
+        "seller_id",
+        "month",
+        F.col("orders").alias("feed_orders"),
+        F.col("gmv").alias("feed_gmv"),
+        F.col("returns").alias("feed_returns"),
+        F.lit(True).alias("_f"),
+    )
+    both = reported.join(rolled, ["seller_id", "month"], "full_outer")
+    in_r = F.coalesce(F.col("_r"), F.lit(False))
+    in_f = F.coalesce(F.col("_f"), F.lit(False))
+
+    def side(col: str, present: Column, zero) -> Column:
+        return F.when(present, F.col(col)).otherwise(F.lit(zero))
+
+    return both.select(
+        "seller_id",
+        "month",
+        in_r.alias("in_reported"),
+        in_f.alias("in_order_feed"),
+        side("reported_orders", in_r, 0).cast("bigint").alias("reported_orders"),
+        side("feed_orders", in_f, 0).cast("bigint").alias("feed_orders"),
+        side("reported_gmv", in_r, 0).cast("decimal(18,2)").alias("reported_gmv"),
+        side("feed_gmv", in_f, 0).cast("decimal(18,2)").alias("feed_gmv"),
+        side("reported_returns", in_r, 0).cast("bigint").alias("reported_returns"),
+        side("feed_returns", in_f, 0).cast("bigint").alias("feed_returns"),
+    ).select(
+        "*",
+        (F.col("feed_orders") - F.col("reported_orders")).alias("orders_diff"),
+        (F.col("feed_gmv") - F.col("reported_gmv")).cast("decimal(18,2)").alias("gmv_diff"),
+        (F.col("feed_returns") - F.col("reported_returns")).alias("returns_diff"),
+    )
+
 def panel_current(panel_rows: DataFrame) -> DataFrame:
     """Current panel: per ``(seller_id, month)`` the most recently loaded row."""
     return latest_by_key(panel_rows, ["seller_id", "month"], "loaded_at", PANEL_COLUMNS)

@@ -30,6 +30,12 @@ def run_cohort_retention_by_category(spark: SparkSession, tables_dir: str) -> Da
     return cohorts.cohort_retention(sellers, panel, 12, by=["category"])
 
 
+
+def run_cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GMV per signup cohort and tenure 0..12 relative to the cohort's tenure-0 GMV."""
+    sellers, panel = _inputs(spark, tables_dir)
+    return cohorts.cohort_revenue_retention(sellers, panel, 12)
+
 def run_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide retention matrix, columns m0..m12."""
     sellers, panel = _inputs(spark, tables_dir)
@@ -83,6 +89,22 @@ SELECT a.category, a.signup_month, a.tenure_months, a.active_sellers, z.cohort_s
 FROM act a JOIN sizes z USING (category, signup_month)
 """
 
+COHORT_REVENUE_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT seller_id, signup_month FROM sellers),
+m AS (SELECT DISTINCT seller_id, month, tenure_months, gmv FROM monthly_metrics),
+t AS (
+  SELECT s.signup_month, m.tenure_months, count(*) AS active_sellers,
+         coalesce(sum(m.gmv), 0)::DECIMAL(18,2) AS cohort_gmv
+  FROM m JOIN s USING (seller_id)
+  WHERE m.tenure_months BETWEEN 0 AND 12
+  GROUP BY 1, 2),
+b AS (SELECT signup_month, cohort_gmv AS base_gmv FROM t WHERE tenure_months = 0)
+SELECT t.signup_month, t.tenure_months, t.active_sellers, t.cohort_gmv, b.base_gmv,
+       CASE WHEN b.base_gmv > 0 THEN round_even(t.cohort_gmv::DOUBLE / b.base_gmv::DOUBLE, 4) END
+         AS revenue_retention
+FROM t LEFT JOIN b USING (signup_month)
+"""
+
 RETENTION_MATRIX_SQL = (
     "WITH r AS ("
     + COHORT_RETENTION_SQL

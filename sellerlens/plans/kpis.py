@@ -50,6 +50,20 @@ def run_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def run_order_status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, shares of orders completed, returned and cancelled in their current state."""
+    return kpis.order_status_funnel(read_table(spark, tables_dir, "seller_orders"))
+
+
+def run_ad_spend_efficiency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed-order GMV per unit of net ad spend, per category and month."""
+    return kpis.ad_spend_efficiency(
+        read_table(spark, tables_dir, "seller_orders"),
+        read_table(spark, tables_dir, "ad_spend"),
+        read_table(spark, tables_dir, "sellers"),
+    )
+
 ACTIVE_SELLERS_BY_MONTH_SQL = """
 SELECT month, count(*) AS active_sellers, sum(orders)::BIGINT AS orders,
        coalesce(sum(gmv), 0)::DECIMAL(18,2) AS gmv
@@ -94,3 +108,41 @@ SELECT (SELECT count(DISTINCT seller_id) FROM sellers) AS total_sellers,
        strftime(l.latest_month, '%Y-%m-%d') AS latest_month
 FROM ({ACTIVE_SELLERS_LATEST_SQL}) l, ({TRAILING_GMV_SQL}) g, ({RETURN_RATE_SQL}) r
 """
+
+
+_CURRENT_ORDERS_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
+               FROM (SELECT DISTINCT * FROM seller_orders)) WHERE rn = 1
+"""
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH cur AS ({_CURRENT_ORDERS_SQL}),
+c AS (SELECT date_trunc('month', order_ts)::DATE AS month, count(*) AS orders,
+             count(*) FILTER (WHERE status = 'completed') AS completed,
+             count(*) FILTER (WHERE status = 'returned') AS returned,
+             count(*) FILTER (WHERE status = 'cancelled') AS cancelled
+      FROM cur GROUP BY 1)
+SELECT month, orders, completed, returned, cancelled,
+       round_even(completed::DOUBLE / orders, 4) AS completed_share,
+       round_even(returned::DOUBLE / orders, 4) AS returned_share,
+       round_even(cancelled::DOUBLE / orders, 4) AS cancelled_share
+FROM c
+"""
+
+AD_SPEND_EFFICIENCY_SQL = f"""
+WITH cur AS ({_CURRENT_ORDERS_SQL}),
+g AS (SELECT seller_id, date_trunc('month', order_ts)::DATE AS month, sum(order_value) AS gmv
+      FROM cur WHERE status = 'completed' GROUP BY 1, 2),
+a AS (SELECT seller_id, date_trunc('month', spend_date)::DATE AS month, sum(spend) AS ads_spend
+      FROM (SELECT DISTINCT * FROM ad_spend) GROUP BY 1, 2),
+s AS (SELECT DISTINCT seller_id, category FROM sellers WHERE category IS NOT NULL),
+p AS (SELECT coalesce(g.seller_id, a.seller_id) AS seller_id, coalesce(g.month, a.month) AS month,
+             g.gmv, a.ads_spend
+      FROM g FULL OUTER JOIN a ON g.seller_id = a.seller_id AND g.month = a.month),
+t AS (SELECT s.category, p.month, coalesce(sum(p.gmv), 0)::DECIMAL(18,2) AS gmv,
+             coalesce(sum(p.ads_spend), 0)::DECIMAL(18,2) AS ads_spend
+      FROM p JOIN s USING (seller_id) GROUP BY 1, 2)
+SELECT category, month, gmv, ads_spend,
+       CASE WHEN ads_spend > 0 THEN round_even(gmv::DOUBLE / ads_spend::DOUBLE, 4) END AS roas
+FROM t
+"""

@@ -98,6 +98,16 @@ def run_seller_month_panel(spark: SparkSession, tables_dir: str, table: str = "s
     return published.select(*schemas.PANEL_FROM_ORDERS.fieldNames())
 
 
+
+def run_panel_vs_orders_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller and month, the reported panel beside the panel rolled up from orders."""
+    return ops.panel_reconciliation(
+        read_table(spark, tables_dir, "monthly_metrics"),
+        read_table(spark, tables_dir, "seller_orders"),
+        read_table(spark, tables_dir, "ad_spend"),
+        read_table(spark, tables_dir, "sellers"),
+    )
+
 def apply_panel_loads(
     spark: SparkSession,
     panel_rows: DataFrame,
@@ -169,6 +179,25 @@ SELECT o.seller_id, o.month,
 FROM o JOIN s USING (seller_id) LEFT JOIN ads USING (seller_id, month)
 """
 
+PANEL_VS_ORDERS_RECONCILIATION_SQL = f"""
+WITH f AS ({SELLER_MONTH_PANEL_SQL}),
+r AS (SELECT DISTINCT m.seller_id, m.month, m.orders, m.gmv, m.returns
+      FROM monthly_metrics m WHERE m.seller_id IN (SELECT seller_id FROM sellers)),
+j AS (SELECT coalesce(r.seller_id, f.seller_id) AS seller_id, coalesce(r.month, f.month) AS month,
+             r.seller_id IS NOT NULL AS in_reported, f.seller_id IS NOT NULL AS in_order_feed,
+             CASE WHEN r.seller_id IS NOT NULL THEN r.orders ELSE 0 END::BIGINT AS reported_orders,
+             CASE WHEN f.seller_id IS NOT NULL THEN f.orders ELSE 0 END::BIGINT AS feed_orders,
+             CASE WHEN r.seller_id IS NOT NULL THEN r.gmv ELSE 0 END::DECIMAL(18,2) AS reported_gmv,
+             CASE WHEN f.seller_id IS NOT NULL THEN f.gmv ELSE 0 END::DECIMAL(18,2) AS feed_gmv,
+             CASE WHEN r.seller_id IS NOT NULL THEN r.returns ELSE 0 END::BIGINT AS reported_returns,
+             CASE WHEN f.seller_id IS NOT NULL THEN f.returns ELSE 0 END::BIGINT AS feed_returns
+      FROM r FULL OUTER JOIN f ON r.seller_id = f.seller_id AND r.month = f.month)
+SELECT *, feed_orders - reported_orders AS orders_diff,
+       (feed_gmv - reported_gmv)::DECIMAL(18,2) AS gmv_diff,
+       feed_returns - reported_returns AS returns_diff
+FROM j
+"""
+
 PANEL_UPSERT_BY_LOAD_SQL = """
 SELECT seller_id, month, tenure_months, orders, gmv, returns, ads_spend, active, loaded_at
 FROM (SELECT *, row_number() OVER (PARTITION BY seller_id, month ORDER BY loaded_at DESC) AS rn
