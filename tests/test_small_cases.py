@@ -154,3 +154,144 @@ def test_month_spine_flags_gaps(spark):
     p = panel_df(spark, [("a", D(2025, 1, 1), 0, 1, 1.0), ("a", D(2025, 4, 1), 3, 1, 1.0), ("a", D(2025, 4, 1), 3, 1, 1.0)])
     got = [(r["month"], r["has_row"]) for r in panel.month_spine(p).orderBy("month").collect()]
     assert got == [(D(2025, 1, 1), True), (D(2025, 2, 1), False), (D(2025, 3, 1), False), (D(2025, 4, 1), True)]
+
+
+def orders_df(spark, rows):
+    """rows: (order_id, seller_id, order_ts, order_value, status, ingested_at)."""
+    full = [(oid, sid, ts, Decimal(str(v)), 1, st, "UK", ing) for oid, sid, ts, v, st, ing in rows]
+    return spark.createDataFrame(full, schemas.SELLER_ORDERS)
+
+
+def ads_df(spark, rows):
+    """rows: (seller_id, spend_date, spend)."""
+    full = [(sid, d, 1, None if v is None else Decimal(str(v)), "GBP") for sid, d, v in rows]
+    return spark.createDataFrame(full, schemas.AD_SPEND)
+
+
+T = dt.datetime
+
+
+def test_revenue_retention_base_month_rules(spark):
+    s = sellers_df(
+        spark,
+        [
+            ("a", D(2025, 1, 1), "X", 0.5),
+            ("b", D(2025, 1, 1), "X", 0.5),
+            ("c", D(2025, 2, 1), "X", 0.5),
+            ("d", D(2025, 3, 1), "X", 0.5),
+        ],
+    )
+    p = panel_df(
+        spark,
+        [
+            ("a", D(2025, 1, 1), 0, 1, 100.0),
+            ("a", D(2025, 2, 1), 1, 1, 50.0),
+            ("a", D(2025, 2, 1), 1, 1, 50.0),
+            ("b", D(2025, 1, 1), 0, 1, None),
+            ("b", D(2025, 2, 1), 1, 1, 25.0),
+            ("c", D(2025, 3, 1), 1, 1, 10.0),
+            ("d", D(2025, 3, 1), 0, 1, 0.0),
+            ("zz", D(2025, 1, 1), 0, 1, 999.0),
+        ],
+    )
+    got = [
+        (r["signup_month"], r["tenure_months"], r["active_sellers"], float(r["cohort_gmv"]), r["revenue_retention"])
+        for r in cohorts.cohort_revenue_retention(s, p).orderBy("signup_month", "tenure_months").collect()
+    ]
+    assert got == [
+        (D(2025, 1, 1), 0, 2, 100.0, 1.0),
+        (D(2025, 1, 1), 1, 2, 75.0, 0.75),
+        (D(2025, 2, 1), 1, 1, 10.0, None),
+        (D(2025, 3, 1), 0, 1, 0.0, None),
+    ]
+
+
+def test_status_mix_uses_current_state_once(spark):
+    o = orders_df(
+        spark,
+        [
+            (1, "a", T(2025, 1, 5), 10.0, "completed", T(2025, 1, 5, 1)),
+            (1, "a", T(2025, 1, 5), 10.0, "returned", T(2025, 1, 20)),
+            (2, "a", T(2025, 1, 31, 23), 5.0, "completed", T(2025, 2, 1, 1)),
+            (2, "a", T(2025, 1, 31, 23), 5.0, "completed", T(2025, 2, 1, 1)),
+            (3, "b", T(2025, 2, 1), 7.0, "cancelled", T(2025, 2, 1, 1)),
+        ],
+    )
+    got = [tuple(r) for r in kpis.order_status_funnel(o).orderBy("month").collect()]
+    assert got == [
+        (D(2025, 1, 1), 2, 1, 1, 0, 0.5, 0.5, 0.0),
+        (D(2025, 2, 1), 1, 0, 0, 1, 0.0, 0.0, 1.0),
+    ]
+
+
+def test_ad_spend_efficiency_nets_refunds_and_skips_returns(spark):
+    s = sellers_df(spark, [("a", D(2025, 1, 1), "X", 0.5), ("n", D(2025, 1, 1), None, 0.5)])
+    o = orders_df(
+        spark,
+        [
+            (1, "a", T(2025, 1, 5), 100.0, "completed", T(2025, 1, 5, 1)),
+            (2, "a", T(2025, 1, 6), 50.0, "returned", T(2025, 1, 6, 1)),
+            (3, "n", T(2025, 1, 6), 70.0, "completed", T(2025, 1, 6, 1)),
+            (4, "zz", T(2025, 1, 6), 80.0, "completed", T(2025, 1, 6, 1)),
+        ],
+    )
+    a = ads_df(
+        spark,
+        [
+            ("a", D(2025, 1, 2), 40.0),
+            ("a", D(2025, 1, 2), 40.0),
+            ("a", D(2025, 1, 9), -10.0),
+            ("a", D(2025, 1, 9), None),
+            ("a", D(2025, 2, 3), 20.0),
+            ("a", D(2025, 3, 3), -5.0),
+            ("n", D(2025, 1, 3), 9.0),
+        ],
+    )
+    got = [
+        (r["category"], r["month"], float(r["gmv"]), float(r["ads_spend"]), r["roas"])
+        for r in kpis.ad_spend_efficiency(o, a, s).orderBy("month").collect()
+    ]
+    assert got == [
+        ("X", D(2025, 1, 1), 100.0, 30.0, 3.3333),
+        ("X", D(2025, 2, 1), 0.0, 20.0, 0.0),
+        ("X", D(2025, 3, 1), 0.0, -5.0, None),
+    ]
+
+
+def test_reconciliation_sides_and_null_gmv(spark):
+    s = sellers_df(spark, [("a", D(2025, 1, 1), "X", 0.5)])
+    p = panel_df(
+        spark,
+        [
+            ("a", D(2025, 1, 1), 0, 2, 10.0),
+            ("a", D(2025, 2, 1), 1, 1, None),
+            ("u", D(2025, 1, 1), 0, 4, 40.0),
+        ],
+    )
+    o = orders_df(
+        spark,
+        [
+            (1, "a", T(2025, 1, 5), 6.0, "completed", T(2025, 1, 5, 1)),
+            (2, "a", T(2025, 1, 6), 5.0, "returned", T(2025, 1, 6, 1)),
+            (3, "a", T(2025, 3, 6), 3.0, "completed", T(2025, 3, 6, 1)),
+            (4, "u", T(2025, 1, 6), 8.0, "completed", T(2025, 1, 6, 1)),
+        ],
+    )
+    a = ads_df(spark, [("a", D(2025, 1, 2), 1.0)])
+    rows = panel.panel_reconciliation(p, o, a, s).orderBy("month").collect()
+    got = [
+        (
+            r["month"],
+            r["in_reported"],
+            r["in_order_feed"],
+            r["orders_diff"],
+            None if r["gmv_diff"] is None else float(r["gmv_diff"]),
+            r["returns_diff"],
+        )
+        for r in rows
+    ]
+    assert got == [
+        (D(2025, 1, 1), True, True, 0, 1.0, 1),
+        (D(2025, 2, 1), True, False, -1, None, 0),
+        (D(2025, 3, 1), False, True, 1, 3.0, 0),
+    ]
