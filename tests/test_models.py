@@ -58,6 +58,45 @@ def test_auc_matches_pairwise_count(spark, seed):
     assert got == pytest.approx(_brute_auc(rows), abs=1e-12)
 
 
+
+def _brute_bins(rows, bins):
+    """rows: (group, seller_id, score, churned); returns {(group, bin): (n, churn_rate)}."""
+    out = {}
+    for g in sorted({r[0] for r in rows}):
+        mine = sorted((r for r in rows if r[0] == g and r[2] is not None), key=lambda r: (r[2], r[1]))
+        n = len(mine)
+        for i, r in enumerate(mine):
+            b = i * bins // n + 1
+            cnt, pos = out.get((g, b), (0, 0))
+            out[(g, b)] = (cnt + 1, pos + r[3])
+    return {k: (c, round(p / c, 4)) for k, (c, p) in out.items()}
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_calibration_bins_match_sorted_ranks(spark, seed):
+    rng = random.Random(seed)
+    # made-up scores with heavy ties and a few missing scores, in two groups of unequal size
+    rows = [
+        (g, f"S{i:05d}", None if i % 97 == 0 else rng.choice([0.1, 0.3, 0.3, 0.6, 0.9]), rng.randint(0, 1))
+        for g, size in (("a", 503), ("b", 37))
+        for i in range(size)
+    ]
+    df = spark.createDataFrame(rows, "model string, seller_id string, score double, churned int")
+    got = {
+        (r["model"], r["bin"]): (r["n"], r["churn_rate"])
+        for r in evaluation.calibration_bins(df, bins=10, by=["model"]).collect()
+    }
+    assert got == _brute_bins(rows, 10)
+
+
+def test_calibration_lift_and_single_class(spark):
+    rows = [("a", f"S{i}", i / 10.0, 1 if i >= 5 else 0) for i in range(10)]
+    df = spark.createDataFrame(rows, "model string, seller_id string, score double, churned int")
+    got = {r["bin"]: (r["n"], r["churn_rate"], r["lift"]) for r in evaluation.calibration_bins(df, bins=2).collect()}
+    assert got == {1: (5, 0.0, 0.0), 2: (5, 1.0, 2.0)}
+    none = spark.createDataFrame([("a", "x", 0.2, 0), ("a", "y", 0.4, 0)], "model string, seller_id string, score double, churned int")
+    assert [r["lift"] for r in evaluation.calibration_bins(none, bins=2).collect()] == [None, None]
+
 def test_auc_edge_cases(spark):
     tied = spark.createDataFrame([(0.3, 1), (0.3, 0), (0.3, 1)], "score double, churned int")
     assert evaluation.roc_auc(tied).first()["roc_auc"] == pytest.approx(0.5)
