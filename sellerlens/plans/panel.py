@@ -10,9 +10,13 @@ from sellerlens.operators import panel as ops
 from sellerlens.session import fresh_location
 from sellerlens.sources.publish import publish_table
 from sellerlens.sources.tables import read_table
-from sellerlens.sources.upsert import key_bucket, read_if_exists, upsert_latest
+from sellerlens.sources.upsert import key_range, read_if_exists, upsert_latest
 
-ORDER_BUCKETS = 64
+# The order state table is partitioned by ranges of 2**24 order ids: about
+# sixteen million orders, one sorted Parquet file of a few hundred megabytes,
+# per partition, so even a feed of trillions of orders keeps the partition
+# count near a hundred thousand.
+ORDER_ID_RANGE_BITS = 24
 
 
 def run_month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,14 +31,22 @@ def run_panel_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def upsert_orders(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = ORDER_BUCKETS) -> None:
-    """Merge a batch of order events into the current-state order table at ``table_path``."""
-    rows = batch.withColumn("bucket", key_bucket(F.col("order_id"), buckets))
-    upsert_latest(spark, table_path, rows, ["order_id"], "ingested_at", "bucket", cluster_by_partition=True)
+def upsert_orders(
+    spark: SparkSession, table_path: str, batch: DataFrame, range_bits: int = ORDER_ID_RANGE_BITS
+) -> None:
+    """Merge a batch of order events into the current-state order table at ``table_path``.
+
+    The table is partitioned by order-id range. Order ids are issued in
+    increasing order, so a batch of new orders and recent status changes
+    rewrites only the newest ranges, and the cost of a batch follows the
+    batch rather than the table. Results are exact whatever the ids.
+    """
+    rows = batch.withColumn("id_range", key_range(F.col("order_id"), range_bits))
+    upsert_latest(spark, table_path, rows, ["order_id"], "ingested_at", "id_range", cluster_by_partition=True)
 
 
 def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-state order table, without its bucket column."""
+    """The current-state order table, without its partition column."""
     return spark.read.parquet(table_path).select(*ops.ORDER_COLUMNS)
 
 

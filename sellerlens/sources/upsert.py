@@ -22,9 +22,15 @@ from sellerlens.operators.panel import latest_by_key
 from sellerlens.session import ensure_checkpoint_dir
 
 
-def key_bucket(key: Column, buckets: int) -> Column:
-    """Stable hash bucket of a key, for partitioning keyed state tables."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def key_range(key: Column, bits: int) -> Column:
+    """Range of an integer key: the key shifted right by ``bits``.
+
+    Each range holds at most ``2 ** bits`` keys, so no partition of a table
+    partitioned by it can grow past that however large the table gets. When
+    keys are issued in increasing order, a batch of new keys touches only the
+    newest ranges.
+    """
+    return F.shiftright(key.cast("bigint"), bits)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -47,9 +53,11 @@ def upsert_latest(
 ) -> None:
     """Merge ``batch`` into the table at ``path``: per key, the row with the greatest ``order_col``.
 
-    With ``cluster_by_partition`` (for hash-bucket partitions, which are
-    uniform) rows are shuffled by the partition column once, the per-key pick
-    reuses that distribution, and each partition is written by a single task.
+    With ``cluster_by_partition`` (for partitions of bounded size, such as key
+    ranges) rows are shuffled by the partition column once, the per-key pick
+    reuses that distribution, and each partition is written by a single task
+    as one file sorted by key, so Parquet row-group statistics on the key and
+    on columns that follow it stay narrow.
     """
     columns = batch.columns
     group = [*keys, partition_col] if partition_col not in keys else list(keys)
@@ -57,7 +65,10 @@ def upsert_latest(
     def pick(rows: DataFrame) -> DataFrame:
         if cluster_by_partition:
             rows = rows.repartition(partition_col)
-        return latest_by_key(rows, group, order_col, columns)
+        picked = latest_by_key(rows, group, order_col, columns)
+        if cluster_by_partition:
+            picked = picked.sortWithinPartitions(partition_col, *keys)
+        return picked
 
     existing = read_if_exists(spark, path)
     if existing is None:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sellerlens import schemas
 from sellerlens.operators.panel import rollup_orders
-from sellerlens.plans.panel import ORDER_BUCKETS, read_orders_table, upsert_orders
+from sellerlens.plans.panel import ORDER_ID_RANGE_BITS, read_orders_table, upsert_orders
 from sellerlens.sources.upsert import upsert_latest
 
 
@@ -30,7 +33,7 @@ def start_order_state(
     source: str,
     table_path: str,
     checkpoint: str,
-    buckets: int = ORDER_BUCKETS,
+    range_bits: int = ORDER_ID_RANGE_BITS,
     max_files_per_trigger: int | None = None,
     file_glob: str = "*.parquet",
 ) -> StreamingQuery:
@@ -41,7 +44,7 @@ def start_order_state(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_orders(batch.sparkSession, table_path, batch, buckets)
+        upsert_orders(batch.sparkSession, table_path, batch, range_bits)
 
     return (
         order_stream(spark, source, max_files_per_trigger, file_glob)
@@ -60,7 +63,7 @@ def start_seller_month_panel(
     orders_path: str,
     panel_path: str,
     checkpoint: str,
-    buckets: int = ORDER_BUCKETS,
+    range_bits: int = ORDER_ID_RANGE_BITS,
     max_files_per_trigger: int | None = None,
     file_glob: str = "*.parquet",
 ) -> StreamingQuery:
@@ -70,22 +73,31 @@ def start_seller_month_panel(
     (seller, month) rows its orders touch from the orders' current state and
     upserts them into the month-partitioned panel, newest micro-batch winning.
     A late row or a status change therefore revises its month.
+
+    Only the calendar months the batch touches (a short list) reach the
+    driver. They become range filters on ``order_ts`` and ``spend_date`` that
+    Parquet applies to row-group statistics, so a batch of recent orders reads
+    the recent part of the order state and of the ad ledger, not all of it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        upsert_orders(session, orders_path, batch, buckets)
+        upsert_orders(session, orders_path, batch, range_bits)
         touched = batch.select(
             "seller_id", F.trunc(F.to_date("order_ts"), "month").alias("_m")
         ).distinct()
-        current = read_orders_table(session, orders_path)
+        months = [r["_m"] for r in touched.select("_m").distinct().collect()]
+        if not months:
+            return
+        current = read_orders_table(session, orders_path).filter(in_months(F.col("order_ts"), months, "timestamp_ntz"))
         affected = current.join(
             touched,
             (current["seller_id"] == touched["seller_id"])
             & (F.trunc(F.to_date(current["order_ts"]), "month") == touched["_m"]),
             "left_semi",
         )
-        rows = rollup_orders(affected, ad_spend, sellers).withColumn("_version", F.lit(batch_id))
+        ads = ad_spend.filter(in_months(F.col("spend_date"), months, "date"))
+        rows = rollup_orders(affected, ads, sellers).withColumn("_version", F.lit(batch_id))
         upsert_latest(session, panel_path, rows, ["seller_id", "month"], "_version", "month")
 
     return (
@@ -97,5 +109,17 @@ def start_seller_month_panel(
     )
 
 
+def in_months(col: Column, months: list[dt.date], kind: str) -> Column:
+    """``col`` falls in one of the calendar ``months``, as ORed half-open ranges Parquet can push down."""
+
+    def month_range(m: dt.date) -> Column:
+        nxt = dt.date(m.year + m.month // 12, m.month % 12 + 1, 1)
+        lo = F.lit(m.isoformat()).cast(kind)
+        hi = F.lit(nxt.isoformat()).cast(kind)
+        return (col >= lo) & (col < hi)
+
+    return reduce(lambda a, b: a | b, [month_range(m) for m in sorted(months)])
+
+
 def read_panel_table(spark: SparkSession, panel_path: str) -> DataFrame:
     return spark.read.parquet(panel_path).select(*schemas.PANEL_FROM_ORDERS.fieldNames())

@@ -41,11 +41,11 @@ def test_order_state_stream_survives_restart(spark, sf001):
     feed = read_table(spark, sf001, "seller_orders")
     first, second, third = _parts(feed, "ingested_at", [dt.datetime(2025, 1, 1), dt.datetime(2025, 9, 1)])
     first.write.mode("append").parquet(src)
-    order_state.start_order_state(spark, src, table, ckpt, buckets=8).awaitTermination()
+    order_state.start_order_state(spark, src, table, ckpt, range_bits=12).awaitTermination()
     mid = read_orders_table(spark, table).count()
     second.write.mode("append").parquet(src)
     third.write.mode("append").parquet(src)
-    order_state.start_order_state(spark, src, table, ckpt, buckets=8).awaitTermination()
+    order_state.start_order_state(spark, src, table, ckpt, range_bits=12).awaitTermination()
     final = read_orders_table(spark, table)
     assert 0 < mid < final.count()
     _same(final, panel.orders_current_state(feed))
@@ -55,10 +55,10 @@ def test_reapplying_an_order_batch_changes_nothing(spark, sf001):
     table = os.path.join(tempfile.mkdtemp(prefix="orders-upsert-"), "t")
     feed = read_table(spark, sf001, "seller_orders")
     early, late = _parts(feed, "ingested_at", [dt.datetime(2025, 6, 1)])
-    upsert_orders(spark, table, early, 8)
-    upsert_orders(spark, table, late, 8)
+    upsert_orders(spark, table, early, 12)
+    upsert_orders(spark, table, late, 12)
     once = read_orders_table(spark, table).collect()
-    upsert_orders(spark, table, late, 8)
+    upsert_orders(spark, table, late, 12)
     again = read_orders_table(spark, table).collect()
     assert sorted(once) == sorted(again)
     _same(read_orders_table(spark, table), panel.orders_current_state(feed))
@@ -72,9 +72,9 @@ def test_panel_stream_matches_batch_after_restart(spark, sf001):
     a, b = _parts(feed, "ingested_at", [dt.datetime(2025, 3, 1)])
     args = (ads, sellers, f"{work}/orders", f"{work}/panel", f"{work}/ckpt")
     a.write.mode("append").parquet(src)
-    order_state.start_seller_month_panel(spark, src, *args, buckets=8).awaitTermination()
+    order_state.start_seller_month_panel(spark, src, *args, range_bits=12).awaitTermination()
     b.write.mode("append").parquet(src)
-    order_state.start_seller_month_panel(spark, src, *args, buckets=8).awaitTermination()
+    order_state.start_seller_month_panel(spark, src, *args, range_bits=12).awaitTermination()
     _same(order_state.read_panel_table(spark, f"{work}/panel"), panel.seller_month_panel(feed, ads, sellers))
 
 
