@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.ranking import exclusive_running_sum
+from sellerlens.functions.scalars import value_of
 from sellerlens.operators.churn import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from sellerlens.session import ensure_checkpoint_dir
 
@@ -166,21 +167,27 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Add ``tree_weight`` (negatives 1, positives n_neg / max(n_pos, 1)) and
     ``logistic_weight`` (n / (2 n_class)).
     """
-    counts = train.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col(label) == 1).alias("_pos"),
-        F.count_if(F.col(label) == 0).alias("_neg"),
-    )
-    own = F.when(F.col(label) == 1, F.col("_pos")).otherwise(F.col("_neg"))
     return (
-        train.crossJoin(F.broadcast(counts))
+        train.withColumns(
+            {
+                "_n": value_of(train, F.count(F.lit(1))),
+                "_pos": value_of(train, F.count_if(F.col(label) == 1)),
+                "_neg": value_of(train, F.count_if(F.col(label) == 0)),
+            }
+        )
         .withColumn(
             "tree_weight",
             F.when(F.col(label) == 1, F.col("_neg") / F.greatest(F.col("_pos"), F.lit(1))).otherwise(
                 F.lit(1.0)
             ).cast("double"),
         )
-        .withColumn("logistic_weight", (F.col("_n") / (F.lit(2.0) * own)).cast("double"))
+        .withColumn(
+            "logistic_weight",
+            (
+                F.col("_n")
+                / (F.lit(2.0) * F.when(F.col(label) == 1, F.col("_pos")).otherwise(F.col("_neg")))
+            ).cast("double"),
+        )
         .drop("_n", "_pos", "_neg")
     )
 

@@ -3,8 +3,9 @@
 Each section is a one-row DataFrame built with aggregate functions
 (``collect_list``, ``map_from_entries``, ``struct``) over results that are
 already small: one row per cohort, segment, model, feature, leaderboard
-place or series month. The sections are cross-joined (one row each) and
-written with Spark's JSON writer, keeping NULL fields.
+place or series month. The one-row sections are placed side by side as
+scalar subqueries (no join) and written with Spark's JSON writer, keeping
+NULL fields.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlens.functions.scalars import side_by_side
 from sellerlens.operators import churn, cohorts, experiment, kpis, modeling
 from sellerlens.operators.forecast import segment_forecasts
 from sellerlens.plans.defaults import AS_OF, FOCUS, GENERATED_AT
@@ -50,7 +52,7 @@ def cohort_section(sellers: DataFrame, panel: DataFrame, as_of: str, max_tenure:
             asc=False,
         ).alias("l")
     ).select(F.transform("l", lambda e: e["c"]).alias("category_retention_m3"))
-    return matrix.crossJoin(sizes).crossJoin(by_category).select(
+    return side_by_side(matrix, sizes, by_category).select(
         F.struct("months", "tenure_cols", "matrix", "cohort_sizes", "category_retention_m3").alias("cohort")
     )
 
@@ -74,7 +76,7 @@ def experiment_section(ab: DataFrame) -> DataFrame:
             lambda e: e["s"],
         ).alias("segment_breakdown")
     )
-    return head.crossJoin(segments).select(
+    return side_by_side(head, segments).select(
         F.struct("sample_size", "gmv_90d_test", "activation_test", "segment_breakdown").alias("ab_test")
     )
 
@@ -128,7 +130,7 @@ def churn_section(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("at_risk_leaderboard")
     )
     base = churn.churn_base_rate(data)
-    return results.crossJoin(importances).crossJoin(board).crossJoin(base).select(
+    return side_by_side(results, importances, board, base).select(
         F.struct(
             "model_results", "feature_importance", "at_risk_leaderboard", "churn_rate_observed", "n_sellers_scored"
         ).alias("health_model")
@@ -207,11 +209,13 @@ def build_report(
     """All sections as one nested row."""
     sellers, panel, ab = _inputs(spark, tables_dir)
     return (
-        kpi_section(sellers, panel, as_of, focus)
-        .crossJoin(cohort_section(sellers, panel, as_of))
-        .crossJoin(experiment_section(ab))
-        .crossJoin(churn_section(spark, tables_dir))
-        .crossJoin(forecast_section(panel, sellers, as_of, focus))
+        side_by_side(
+            kpi_section(sellers, panel, as_of, focus),
+            cohort_section(sellers, panel, as_of),
+            experiment_section(ab),
+            churn_section(spark, tables_dir),
+            forecast_section(panel, sellers, as_of, focus),
+        )
         .select(F.lit(generated_at).alias("generated_at"), "kpis", "cohort", "ab_test", "health_model", "forecast")
     )
 
