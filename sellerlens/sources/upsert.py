@@ -74,6 +74,7 @@ def upsert_latest(
     if existing is None:
         merged = pick(batch)
     else:
+        # One row per table partition the batch touches, at most the table's partition count.
         touched = batch.select(partition_col).distinct()
         old = existing.select(*columns).join(F.broadcast(touched), partition_col, "left_semi")
         ensure_checkpoint_dir(spark)
