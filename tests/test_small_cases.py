@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from sellerlens import schemas
+from sellerlens.functions import scalars
 from sellerlens.operators import churn, cohorts, experiment, forecast, kpis, panel
 
 D = dt.date
@@ -295,3 +297,41 @@ def test_reconciliation_sides_and_null_gmv(spark):
         (D(2025, 2, 1), True, False, -1, None, 0),
         (D(2025, 3, 1), False, True, 1, 3.0, 0),
     ]
+
+
+def test_one_row_frames_side_by_side(spark):
+    a = spark.createDataFrame([(3,)], "n long")
+    b = spark.createDataFrame([(None, "x")], "t double, s string")
+    assert [tuple(r) for r in scalars.side_by_side(a, b).collect()] == [(3, None, "x")]
+    many = spark.createDataFrame([(1,), (2,)], "m long")
+    with pytest.raises(Exception):
+        scalars.side_by_side(a, many).collect()
+
+
+def test_value_of_reaches_every_row(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v long")
+    out = df.withColumn("total", scalars.value_of(df, F.sum("v"))).orderBy("k").collect()
+    assert [(r["k"], r["total"]) for r in out] == [("a", 4), ("b", 4)]
+
+
+def _holt_holdout_mae(ys, a, b, k):
+    train, test = ys[:-k], ys[-k:]
+    level, trend = train[0], (train[1] - train[0]) if len(train) > 1 else 0.0
+    for y in train[1:]:
+        new = a * y + (1 - a) * (level + trend)
+        trend = b * (new - level) + (1 - b) * trend
+        level = new
+    return sum(abs(level + h * trend - test[h - 1]) for h in range(1, k + 1)) / k
+
+
+def test_grid_search_matches_brute_force_and_breaks_ties_low(spark):
+    wavy = [120.0, 135.5, 128.0, 150.25, 149.0, 170.0, 160.5, 181.0, 175.0, 190.0]
+    rows = [("wavy", D(2024, 1 + i, 1), y) for i, y in enumerate(wavy)]
+    rows += [("flat", D(2024, 1 + i, 1), 0.0) for i in range(8)]
+    series = spark.createDataFrame(rows, "series string, month date, gmv double")
+    got = {r["series"]: r for r in forecast.holt_grid_search(series, 4).collect()}
+    grid = [(i / 10, (2 * j + 1) / 20) for i in range(1, 10) for j in range(9)]
+    mae, alpha, beta = min((_holt_holdout_mae(wavy, a, b, 4), a, b) for a, b in grid)
+    assert (got["wavy"]["alpha"], got["wavy"]["beta"]) == (alpha, beta)
+    assert got["wavy"]["holdout_mae"] == pytest.approx(mae, rel=1e-12)
+    assert (got["flat"]["alpha"], got["flat"]["beta"], got["flat"]["holdout_mae"]) == (0.1, 0.05, 0.0)
