@@ -5,20 +5,27 @@ up to and including it, divided by the source's target. Sources thus advance
 in step, and all reach their target when the mix holds its whole budget. The
 finish times are sorted in ranges, and the mix is cut where the budget is
 spent. A source whose target exceeds its size starts over.
+
+Within a source the queue follows a seeded hash, so the cut comes down to one
+hash per source and pass. Only sizes and hashes are sorted and shuffled; the
+texts stay where they are.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerlens.functions.ranking import exclusive_running_sum
-from sellerlens.llm.tables import whole_row
+from sellerlens.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGES = 1024
+RANGES = 1 << 14
+BUCKET_BITS = 12
+
+
+def word_count(text: str = "text") -> Column:
+    """Number of whitespace-separated words; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, repeats: int) -> DataFrame:
@@ -32,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, re
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     full = Window.orderBy("fills_at", "rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing).partitionBy(F.lit(0))
+    every = Window.partitionBy()
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("rank") - 1, F.lit(len(weights))) + 1).cast("int"))
     limit = F.col("source_size") * F.lit(float(repeats))
     left = F.col("budget") - F.col("filled")
@@ -48,13 +55,58 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, re
         .withColumn("start_level", F.col("budget") / F.sum("weight").over(every))
         # The level with the right set of full sources is the largest of all.
         .withColumn("level", F.greatest(F.col("start_level"), F.max("next_level").over(every)))
-        .select("source", "source_size", "rank", F.least(limit, F.col("weight") * F.col("level")).alias("target"))
+        .select("source", "source_size", F.least(limit, F.col("weight") * F.col("level")).alias("target"))
     )
 
 
-def _taken(finish: list[Column], cut: float) -> Column:
-    """How many of a document's finish times lie before the cut."""
-    return sum((F.coalesce((f <= F.lit(cut)).cast("int"), F.lit(0)) for f in finish), F.lit(0))
+def _place(seed: int) -> Column:
+    """Where a document stands in its source's queue."""
+    return F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.xxhash64("doc_id", "text").alias("tie"))
+
+
+def _queue(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """``upto``: the words of a source up to and including each document.
+
+    Hot sources are cut into 4,096 ranges of the hash, whose totals give each
+    range its offset.
+    """
+    key = F.struct("source")
+    sized = sized.withColumn("key", key).withColumn("bucket", F.shiftright("place.draw", 64 - BUCKET_BITS))
+    before = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sized.groupBy("key", "bucket").agg(F.sum("size").alias("words")).select(
+        "key", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")
+    )
+    within = Window.partitionBy("key", "bucket").orderBy("place")
+    return (
+        sized.withColumn("within", F.sum("size").over(within))
+        .join(offsets, ["key", "bucket"])
+        .join(sources.withColumn("key", key).drop("source"), "key")
+        .select("source", "source_size", "target", "size", "place", (F.col("offset") + F.col("within")).alias("upto"))
+    )
+
+
+def _cut(times: DataFrame, total: float) -> float:
+    """The last finish time at which the mix is within ``total`` words."""
+    # All targets are reached at time 1, so later times need no finer ranges.
+    number = F.floor(F.least(F.col("finish"), F.lit(2.0)) * RANGES)
+    upto = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edge = (
+        times.groupBy(number.alias("range")).agg(F.sum("size").alias("words"))
+        .withColumn("spent", F.sum("words").over(upto) - F.col("words"))
+        .filter(F.col("spent") + F.col("words") > total)
+        .agg(F.min_by(F.struct("range", "spent"), "range")).first()[0]
+    )
+    if edge is None:
+        return float("inf")
+    in_order = Window.orderBy("finish").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (
+        times.filter(number == edge["range"])
+        .groupBy("finish").agg(F.sum("size").alias("words"))
+        .withColumn("spent", F.sum("words").over(in_order) + edge["spent"])
+        .filter(F.col("spent") <= total)
+        .agg(F.max("finish")).first()[0]
+    )
+    return last if last is not None else edge["range"] / RANGES - 0.5 / RANGES
 
 
 def mix_sources(
@@ -64,69 +116,50 @@ def mix_sources(
     repeats: int = 2,
     seed: int = 42,
 ) -> DataFrame:
-    """Decide how often each document enters the mix.
-
-    Returns one row per document: ``row`` (all its columns), ``size`` in
-    words, ``source_size``, ``target`` and ``copies`` (0 to ``repeats``). A
-    null source is a source of its own. Documents without words have size 0
-    and enter once if their place is before the cut. Repeated rows count as
-    documents each. An empty table gives no rows.
+    """Decide how often documents enter the mix: one row per source.
+
+    Returns ``source``, ``source_size`` and ``target`` in words, and ``last``:
+    for each pass over the source, the place in its queue at which the mix
+    ends (null if the pass isn't begun). A null source is a source of its
+    own. A source without any words has target 0 and isn't taken. Repeated
+    rows count as documents each and enter together. An empty table gives no
+    rows.
     """
-    sized = docs.select(
-        whole_row(docs).alias("row"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        F.xxhash64("doc_id", "text").alias("tie"),
-    )
-    sources = source_targets(
-        sized.groupBy(F.col("row.source").alias("source")).agg(F.sum("size").alias("source_size")),
-        weights, budget, repeats,
+    sized = stored(docs.select("source", word_count().alias("size"), _place(seed).alias("place")), "sizes")
+    sources = stored(
+        source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, repeats), "targets"
     )
-    known = [r.asDict() for r in sources.collect()]  # one row per source
-    spark = docs.sparkSession
-    if not known:
-        return sized.select("row", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"), F.lit(0).alias("copies"))
-    table = spark.createDataFrame([(r["source"], r["source_size"], r["rank"], r["target"]) for r in known], "source string, source_size long, rank int, target double")
-    queued = sized.join(F.broadcast(table), F.col("row.source").eqNullSafe(F.col("source")))
-    queued = exclusive_running_sum(
-        queued, ["rank"], ["draw", "tie"], "size", "before", bucket=F.shiftrightunsigned("draw", 54)
+    queue = stored(_queue(sized, sources), "queue")
+    finish = [(F.lit(e) * F.col("source_size") + F.col("upto")) / F.when(F.col("target") > 0, F.col("target")) for e in range(repeats)]
+    times = queue.select("size", F.explode(F.array(*finish)).alias("finish")).filter("finish is not null")
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    cut = _cut(times, total * budget)
+    ends = [F.max(F.when(f <= F.lit(cut), F.col("place"))) for f in finish]
+    return stored(
+        queue.groupBy("source").agg(
+            F.first("source_size").alias("source_size"), F.first("target").alias("target"), F.array(*ends).alias("last")
+        ),
+        "mix",
     )
-    finish = [
-        (F.lit(e) * F.col("source_size") + F.col("before") + F.col("size")) / F.when(F.col("target") > 0, F.col("target"))
-        for e in range(repeats)
-    ]
-    # Every range of finish times holds about as many words, since all sources advance in step.
-    times = queued.select("size", F.explode(F.array(*finish)).alias("finish")).filter("finish is not null")
-    total = sum(r["source_size"] for r in known) * budget
-    per_range = times.groupBy(F.floor(F.col("finish") * RANGES).alias("range")).agg(F.sum("size").alias("words"))
-    upto = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    edge = (
-        per_range.withColumn("spent", F.sum("words").over(upto) - F.col("words"))
-        .filter(F.col("spent") + F.col("words") > total)
-        .agg(F.min_by(F.struct("range", "spent"), "range")).first()[0]
-    )
-    cut = float("inf")
-    if edge is not None:
-        in_order = Window.orderBy("finish").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        last = (
-            times.filter(F.floor(F.col("finish") * RANGES) == edge["range"])
-            .groupBy("finish").agg(F.sum("size").alias("words"))
-            .withColumn("spent", F.sum("words").over(in_order) + edge["spent"])
-            .filter(F.col("spent") <= total)
-            .agg(F.max("finish")).first()[0]
-        )
-        cut = last if last is not None else math.nextafter(edge["range"] / RANGES, 0)
-    return queued.select("row", "size", "source_size", "target", _taken(finish, cut).alias("copies"))
-
-
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+
+
+def with_copies(docs: DataFrame, mix: DataFrame, seed: int = 42) -> DataFrame:
+    """``row`` (all columns of a document) with the columns of its source in ``mix`` and ``copies``, how often it is taken."""
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), _place(seed).alias("place"))
+    taken = F.size(F.filter("last", lambda end: F.coalesce(F.col("place") <= end, F.lit(False))))
+    return rows.join(mix, F.struct("row.source") == F.struct("source")).withColumn("copies", taken)
+
+
+def mixed_documents(docs: DataFrame, seed: int = 42, **settings) -> DataFrame:
     """The mix itself: the columns of ``docs``, with a row for each time a document is taken."""
-    mixed = mix_sources(docs, **settings)
-    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("row.*")
+    taken = with_copies(docs, mix_sources(docs, seed=seed, **settings), seed)
+    return taken.filter("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select("row.*")
 
 
-def mix_listing(mixed: DataFrame) -> DataFrame:
+def mix_listing(docs: DataFrame, seed: int = 42, **settings) -> DataFrame:
     """Per document its size, its source's size and target, and the words the mix takes from it."""
-    return mixed.select(
+    slim = docs.select("doc_id", "text", "source")
+    taken = with_copies(slim, mix_sources(slim, seed=seed, **settings), seed).withColumn("size", word_count("row.text"))
+    return taken.select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken")
     )

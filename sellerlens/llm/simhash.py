@@ -44,7 +44,7 @@ def _fingerprint(text: bytes, shingle: int, seed: int) -> int:
     h = np.array(hashes, np.uint64)
     ones = np.zeros(64, np.int64)
     for a in range(0, len(h), 1 << 16):
-        ones += np.unpackbits(h[a : a + (1 << 16)].astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0)
+        ones += np.unpackbits(h[a : a + (1 << 16)].astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * ones > len(h)).tobytes(), "big")
 
 

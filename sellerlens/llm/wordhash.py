@@ -7,6 +7,7 @@ equal words have equal hashes wherever they stand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ class Words(NamedTuple):
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, np.uint64(base))
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
@@ -104,21 +105,35 @@ def split_words(texts: pa.Array, separators: np.ndarray = BLANKS) -> Words:
     return Words(hash_runs(data, starts, ends), np.searchsorted(starts, offsets))
 
 
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of consecutive words ``starts[i]`` to ``ends[i]``."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(_BASE, len(hashes)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(hashes) + 1)[starts])
+
+
 def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of every run of ``k`` consecutive words."""
-    n = len(hashes)
-    if n < k:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * powers(_BASE, n), out=sums[1:])
-    return mix((sums[k:] - sums[: n - k + 1]) * powers(_INVERSE, n - k + 1))
+    starts = np.arange(max(0, len(hashes) - k + 1))
+    return sequence_hashes(hashes, starts, starts + k)
+
 
+def text_slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+    """Cut texts into slices of about ``limit`` bytes and at most 512 texts, each with its place.
 
-def text_slices(texts: pa.Array, limit: int = 4 << 20):
-    """Cut a batch into slices of about ``limit`` bytes; a longer text is a slice of its own."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)
+    A text over the limit is a slice of its own.
+    """
+    sizes = np.maximum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64), limit // 512)
     slot = np.cumsum(sizes) // limit
     cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield a, texts.slice(a, b - a)
+
+
+def rows_of(batch: pa.RecordBatch, counts: np.ndarray, **found: pa.Array) -> Iterator[pa.RecordBatch]:
+    """What was found in a batch of texts, ``counts[i]`` rows for text ``i``, beside the batch's other columns."""
+    owner = pa.array(np.repeat(np.arange(len(counts)), counts))
+    keys = {name: batch.column(name).take(owner) for name in batch.schema.names if name not in ("text", *found)}
+    if len(owner):
+        yield pa.RecordBatch.from_pydict(keys | found)
