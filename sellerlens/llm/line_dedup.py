@@ -100,7 +100,8 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
     # Equal units merge before the shuffle, however often they occur.
     firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = firsts.filter(F.col("first") < F.col("last")).select("digest", "first")
+    # Stored, so that the join can split the shuffled units of a very common line.
+    repeated = stored(firsts.filter(F.col("first") < F.col("last")).select("digest", "first"), "repeated-units")
     again = units.join(repeated, "digest").filter(place > F.col("first"))
     text = Window.partitionBy("doc_id", "text_key")
     earlier = text.orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
