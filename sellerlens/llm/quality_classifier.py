@@ -91,18 +91,29 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _blocks(counts: np.ndarray) -> Iterator[np.ndarray]:
+    for a in range(0, len(counts), 256):
+        yield counts[a : a + 256].astype(np.float32)
+
+
 def fit(counts: np.ndarray, labels: np.ndarray) -> NeighbourVote:
-    """Latent directions by randomised subspace iteration over the weighted counts."""
+    """Latent directions by randomised subspace iteration over the weighted counts, in blocks of rows."""
     if not len(labels):
         return NeighbourVote(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    weighted = _unit(counts * rarity.astype(np.float32))
+    rarity = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 0.1
+    rarity = rarity.astype(np.float32)
     basis = np.random.default_rng(5).standard_normal((TERMS, min(DIMENSIONS, len(labels)) + 8)).astype(np.float32)
     for _ in range(4):
-        basis, _ = np.linalg.qr(weighted.T @ (weighted @ basis))
-    _, _, directions = np.linalg.svd(weighted @ basis, full_matrices=False)
-    projection = (rarity[:, None] * (basis @ directions[:DIMENSIONS].T)).astype(np.float32)
-    return NeighbourVote(projection, _unit(counts @ projection), labels.astype(np.float32), float(labels.mean()))
+        spread = np.zeros_like(basis)
+        for block in _blocks(counts):
+            weighted = _unit(block * rarity)
+            spread += weighted.T @ (weighted @ basis)
+        basis, _ = np.linalg.qr(spread)
+    reduced = np.concatenate([_unit(block * rarity) @ basis for block in _blocks(counts)])
+    _, _, directions = np.linalg.svd(reduced, full_matrices=False)
+    projection = rarity[:, None] * (basis @ directions[:DIMENSIONS].T)
+    vectors = np.concatenate([_unit(block @ projection) for block in _blocks(counts)])
+    return NeighbourVote(projection, vectors, labels.astype(np.float32), float(labels.mean()))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> NeighbourVote:
@@ -121,8 +132,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
 
     texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").dropDuplicates(["doc_id"])
     found = texts.orderBy("doc_id").select("quality", counted(F.col("text")).alias("counts")).toArrow()  # at most `rows`
-    counts = np.frombuffer(b"".join(found.column("counts").to_pylist()), np.float16).reshape(-1, TERMS)
-    return fit(counts.astype(np.float32), found.column("quality").to_numpy())
+    counts = np.empty((len(found), TERMS), np.float16)
+    for i, row in enumerate(found.column("counts")):
+        counts[i] = np.frombuffer(row.as_buffer(), np.float16)
+    return fit(counts, found.column("quality").to_numpy())
 
 
 def quality_score(docs: DataFrame, model: NeighbourVote) -> Column:
