@@ -6,4 +6,3 @@ are complete. ``FOCUS`` is the category the dashboard singles out.
 
 AS_OF = "2026-06-01"
 FOCUS = "FMCG"
-GENERATED_AT = "2026-07-13"

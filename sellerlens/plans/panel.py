@@ -10,7 +10,7 @@ from sellerlens.operators import panel as ops
 from sellerlens.session import fresh_location
 from sellerlens.sources.publish import publish_table
 from sellerlens.sources.tables import read_table
-from sellerlens.sources.upsert import key_range, read_if_exists, upsert_latest
+from sellerlens.sources.upsert import key_range, read_current, table_exists, upsert_latest
 
 # The order state table is partitioned by ranges of 2**24 order ids: about
 # sixteen million orders, one sorted Parquet file of a few hundred megabytes,
@@ -42,12 +42,12 @@ def upsert_orders(
     batch rather than the table. Results are exact whatever the ids.
     """
     rows = batch.withColumn("id_range", key_range(F.col("order_id"), range_bits))
-    upsert_latest(spark, table_path, rows, ["order_id"], "ingested_at", "id_range", cluster_by_partition=True)
+    upsert_latest(spark, table_path, rows, ["order_id"], "ingested_at", "id_range")
 
 
 def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-state order table, without its partition column."""
-    return spark.read.parquet(table_path).select(*ops.ORDER_COLUMNS)
+    return read_current(spark, table_path).select(*ops.ORDER_COLUMNS)
 
 
 def arrival_windows(feed: DataFrame, time_col: str, months: int) -> list[tuple]:
@@ -120,41 +120,31 @@ def run_panel_vs_orders_reconciliation(spark: SparkSession, tables_dir: str) ->
         read_table(spark, tables_dir, "sellers"),
     )
 
-def apply_panel_loads(
-    spark: SparkSession,
-    panel_rows: DataFrame,
-    table_path: str,
-    progress_path: str,
-    batch_months: int = 6,
-) -> None:
-    """Upsert panel rows in ``loaded_at`` order, resuming after the last load applied.
+def apply_panel_loads(spark: SparkSession, panel_rows: DataFrame, table_path: str, batch_months: int = 6) -> None:
+    """Upsert the panel rows that the table doesn't hold yet, in ``loaded_at`` order.
 
-    Each batch is upserted on ``(seller_id, month)`` into the month-partitioned
-    table, then the greatest ``loaded_at`` of the batch is appended to the
-    progress log, so a stopped run resumes where it left off and a repeated
-    batch changes nothing.
+    A row is pending when the table has no row for its seller and month, or an
+    older one. So a stopped run resumes where it left off, a repeated one
+    changes nothing, and a row that turns up late is merged however old its
+    ``loaded_at`` is.
     """
-    progress = read_if_exists(spark, progress_path)
+    keys = ["seller_id", "month"]
     pending = panel_rows
-    if progress is not None:
-        last = progress.agg(F.max("applied_through")).first()[0]
-        if last is not None:
-            pending = panel_rows.filter(F.col("loaded_at") > F.lit(last))
+    if table_exists(spark, table_path):
+        applied = read_current(spark, table_path).select(*keys, F.col("loaded_at").alias("applied_at"))
+        newer = F.col("applied_at").isNull() | (F.col("loaded_at") > F.col("applied_at"))
+        pending = panel_rows.join(applied, keys, "left").filter(newer).select(*panel_rows.columns)
     for lo, hi in arrival_windows(pending, "loaded_at", batch_months):
         day = F.to_date("loaded_at")
         batch = pending.filter((day >= F.lit(lo)) & (day < F.lit(hi)))
-        upsert_latest(spark, table_path, batch, ["seller_id", "month"], "loaded_at", "month")
-        batch.agg(F.max("loaded_at").alias("applied_through")).filter(
-            F.col("applied_through").isNotNull()
-        ).write.mode("append").parquet(progress_path)
+        upsert_latest(spark, table_path, batch, keys, "loaded_at", "month")
 
 
 def run_panel_upsert_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the panel in load order as upserts into a fresh current-panel table."""
-    base = fresh_location(spark, "panel_upsert_by_load")
-    table_path, progress_path = f"{base}/panel", f"{base}/progress"
-    apply_panel_loads(spark, read_table(spark, tables_dir, "monthly_metrics"), table_path, progress_path)
-    return spark.read.parquet(table_path).select(*ops.PANEL_COLUMNS)
+    table_path = fresh_location(spark, "panel_upsert_by_load")
+    apply_panel_loads(spark, read_table(spark, tables_dir, "monthly_metrics"), table_path)
+    return read_current(spark, table_path).select(*ops.PANEL_COLUMNS)
 
 
 MONTH_SPINE_SQL = """

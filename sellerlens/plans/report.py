@@ -10,13 +10,16 @@ NULL fields.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellerlens.functions.rounding import round_exact
 from sellerlens.functions.scalars import side_by_side
 from sellerlens.operators import churn, cohorts, experiment, kpis, modeling
 from sellerlens.operators.forecast import segment_forecasts
-from sellerlens.plans.defaults import AS_OF, FOCUS, GENERATED_AT
+from sellerlens.plans.defaults import AS_OF, FOCUS
 from sellerlens.plans.models import compare_models, risk_leaderboard, split_features
 from sellerlens.session import fresh_location
 from sellerlens.sources.tables import read_table
@@ -31,7 +34,7 @@ def _iso(col) -> F.Column:
 def cohort_section(sellers: DataFrame, panel: DataFrame, as_of: str, max_tenure: int = REPORT_TENURE) -> DataFrame:
     """Months, tenure columns, matrix (3 places, NULL where empty), sizes, month-3 retention."""
     wide = cohorts.retention_matrix(sellers, panel, max_tenure)
-    cells = [F.bround(F.col(f"m{k}"), 3) for k in range(max_tenure + 1)]
+    cells = [round_exact(f"m{k}", 3) for k in range(max_tenure + 1)]
     rows = wide.select(F.struct(F.col("signup_month").alias("m"), F.array(*cells).alias("r")).alias("row"))
     matrix = rows.agg(F.array_sort(F.collect_list("row")).alias("rows")).select(
         F.transform("rows", lambda r: _iso(r["m"])).alias("months"),
@@ -47,9 +50,8 @@ def cohort_section(sellers: DataFrame, panel: DataFrame, as_of: str, max_tenure:
         F.struct("category", "cohort_size", "active_at_checkpoint", "retention_rate").alias("c")
     )
     by_category = checkpoint.agg(
-        F.sort_array(
-            F.collect_list(F.struct(F.col("c.retention_rate").alias("k"), F.col("c.category").alias("k2"), F.col("c"))),
-            asc=False,
+        F.array_sort(
+            F.collect_list(F.struct((-F.col("c.retention_rate")).alias("k"), F.col("c.category").alias("k2"), F.col("c")))
         ).alias("l")
     ).select(F.transform("l", lambda e: e["c"]).alias("category_retention_m3"))
     return side_by_side(matrix, sizes, by_category).select(
@@ -108,9 +110,10 @@ def churn_section(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     importances = modeling.feature_importance(spark, gbt, 10).agg(
         F.transform(
-            F.sort_array(
-                F.collect_list(F.struct(F.col("importance").alias("k"), F.struct("feature", "importance").alias("v"))),
-                asc=False,
+            F.array_sort(
+                F.collect_list(
+                    F.struct((-F.col("importance")).alias("k"), F.col("feature").alias("k2"), F.struct("feature", "importance").alias("v"))
+                )
             ),
             lambda e: e["v"],
         ).alias("feature_importance")
@@ -204,9 +207,9 @@ def build_report(
     tables_dir: str,
     as_of: str = AS_OF,
     focus: str = FOCUS,
-    generated_at: str = GENERATED_AT,
+    generated_at: str | None = None,
 ) -> DataFrame:
-    """All sections as one nested row."""
+    """All sections as one nested row, dated ``generated_at`` or else today."""
     sellers, panel, ab = _inputs(spark, tables_dir)
     return (
         side_by_side(
@@ -216,7 +219,7 @@ def build_report(
             churn_section(spark, tables_dir),
             forecast_section(panel, sellers, as_of, focus),
         )
-        .select(F.lit(generated_at).alias("generated_at"), "kpis", "cohort", "ab_test", "health_model", "forecast")
+        .select(F.lit(generated_at or dt.date.today().isoformat()).alias("generated_at"), "kpis", "cohort", "ab_test", "health_model", "forecast")
     )
 
 

@@ -1,10 +1,9 @@
-"""Publishing job outputs as catalog tables.
+"""Publishing job outputs under catalog names.
 
 Every run writes its output into a new folder under the shared checkpoint
-root and then points the catalog table at it. Replacing a table therefore
-swaps the catalog entry (an external table, whose drop removes no files)
-instead of deleting the previous data in place: a reader of the old version
-is never broken mid-read, and a failed run leaves the previous table intact.
+root and then points a catalog view at it, in one step. So the name always
+resolves, a reader of the old version is never broken mid-read, and a failed
+run leaves the previous version in place.
 """
 
 from __future__ import annotations
@@ -19,14 +18,11 @@ from sellerlens.session import fresh_location
 def publish_table(
     spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write ``df`` to a fresh folder and make catalog table ``name`` point at it."""
+    """Write ``df`` to a fresh folder and make the catalog name ``name`` point at it."""
     path = fresh_location(spark, f"tables/{name}")
-    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if partition_by:
-        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
+        # Without this every task would write a file into every partition.
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
     return spark.table(name)

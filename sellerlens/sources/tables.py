@@ -45,8 +45,3 @@ def distinct_panel(panel: DataFrame) -> DataFrame:
 def distinct_experiment(ab: DataFrame) -> DataFrame:
     """One row per enrolled ``seller_id``; repeated experiment rows are exact copies."""
     return ab.dropDuplicates(["seller_id"])
-
-
-def distinct_order_events(orders: DataFrame) -> DataFrame:
-    """One row per ``(order_id, ingested_at)``; redelivered order rows are exact copies."""
-    return orders.dropDuplicates(["order_id", "ingested_at"])

@@ -1,25 +1,31 @@
 """Keyed upserts into a partitioned Parquet table.
 
 A batch is merged into the table by keeping, per key, the row with the
-greatest ordering value. Only the partitions the batch touches are read and
-rewritten (dynamic partition overwrite), so the cost of a batch follows the
-batch, not the table. The merged rows are checkpointed to the shared
-checkpoint folder before the write, which cuts the lineage that reads the
-very partitions being replaced.
+greatest ordering value. Only the partitions the batch touches are read, and
+their merged rows are written beside the old ones as a new version. A log
+then names the version that is current for each of these partitions. A run
+that stops before its log entry is written leaves the table as it was, and
+readers never see half a batch.
 
 Re-applying a batch changes nothing: taking the latest row per key is
 idempotent. A key must always map to the same partition (the partition
 column is the key itself or a function of it).
+
+``<path>/data`` holds the versions and ``<path>/log`` one row per partition
+and batch. Superseded versions are never deleted here; readers may still be
+using them. Remove them with the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellerlens.operators.panel import latest_by_key
-from sellerlens.session import ensure_checkpoint_dir
 
 
 def key_range(key: Column, bits: int) -> Column:
@@ -33,55 +39,66 @@ def key_range(key: Column, bits: int) -> Column:
     return F.shiftright(key.cast("bigint"), bits)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
+        return spark.read.parquet(f"{path}/log")
     except AnalysisException:
         return None
 
 
+def read_current(spark: SparkSession, path: str, parts: list | None = None) -> DataFrame:
+    """The table's current rows, of the given partitions only if ``parts`` is set.
+
+    The current version of each partition, one row each, reaches the driver
+    and becomes a filter on the folders to read.
+    """
+    log = spark.read.parquet(f"{path}/log")
+    part = log.columns[-1]
+    if parts is not None:
+        log = log.filter(F.col(part).isin(parts))
+    live = log.groupBy(part).agg(F.max_by("version", "batch").alias("version"))
+    known = live.collect()
+    folders = F.col("version").isin([r["version"] for r in known]) & F.col(part).isin([r[part] for r in known])
+    data = spark.read.parquet(f"{path}/data").filter(folders)
+    return data.join(F.broadcast(live), ["version", part], "left_semi").drop("version")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether any batch has been merged into the table at ``path``."""
+    return _log(spark, path) is not None
+
+
 def upsert_latest(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: list[str],
-    order_col: str,
-    partition_col: str,
-    cluster_by_partition: bool = False,
+    spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order_col: str, partition_col: str
 ) -> None:
     """Merge ``batch`` into the table at ``path``: per key, the row with the greatest ``order_col``.
 
-    With ``cluster_by_partition`` (for partitions of bounded size, such as key
-    ranges) rows are shuffled by the partition column once, the per-key pick
-    reuses that distribution, and each partition is written by a single task
-    as one file sorted by key, so Parquet row-group statistics on the key and
-    on columns that follow it stay narrow.
+    Partitions are written in files of about equal size, however many tasks
+    that takes, sorted by key so that Parquet statistics stay narrow. An empty
+    batch changes nothing.
     """
     columns = batch.columns
-    group = [*keys, partition_col] if partition_col not in keys else list(keys)
-
-    def pick(rows: DataFrame) -> DataFrame:
-        if cluster_by_partition:
-            rows = rows.repartition(partition_col)
-        picked = latest_by_key(rows, group, order_col, columns)
-        if cluster_by_partition:
-            picked = picked.sortWithinPartitions(partition_col, *keys)
-        return picked
-
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        merged = pick(batch)
-    else:
-        # One row per table partition the batch touches, at most the table's partition count.
-        touched = batch.select(partition_col).distinct()
-        old = existing.select(*columns).join(F.broadcast(touched), partition_col, "left_semi")
-        ensure_checkpoint_dir(spark)
-        merged = pick(old.unionByName(batch)).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    group = list(dict.fromkeys([*keys, partition_col]))
+    batch = batch.persist()
+    try:
+        parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not parts:
+            return
+        log = _log(spark, path)
+        rows, number = batch, 0
+        if log is not None:
+            rows = read_current(spark, path, parts).select(*columns).unionByName(batch)
+            number = log.agg(F.max("batch")).first()[0] + 1
+        version = f"v-{uuid.uuid4().hex}"
+        (
+            latest_by_key(rows, group, order_col, columns)
+            .withColumn("version", F.lit(version))
+            .hint("rebalance", partition_col)
+            .sortWithinPartitions(partition_col, *keys)
+            .write.mode("append").partitionBy("version", partition_col).parquet(f"{path}/data")
+        )
+        entry = T.StructType([T.StructField("batch", T.LongType()), T.StructField("version", T.StringType()), batch.schema[partition_col]])
+        entries = spark.createDataFrame([(number, version, part) for part in parts], entry)
+        entries.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    finally:
+        batch.unpersist()

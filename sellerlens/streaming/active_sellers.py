@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sellerlens import schemas
-from sellerlens.sources.upsert import upsert_latest
+from sellerlens.operators.kpis import active_sellers_by_month
+from sellerlens.sources.upsert import read_current, upsert_latest
 
 
 def start_active_sellers_by_month(
@@ -18,33 +19,29 @@ def start_active_sellers_by_month(
     max_files_per_trigger: int | None = None,
     file_glob: str = "*.parquet",
 ) -> StreamingQuery:
-    """Stream the panel, count each (seller, month) once, and upsert changed months.
+    """Stream the panel, keep each (seller, month) once, and recount the months a batch touches.
 
-    The deduplication and the per-month aggregate keep their state in the
-    checkpoint; there is no watermark, because no row may be dropped for
-    arriving late. State grows with distinct (seller, month) keys, not rows.
+    The distinct panel rows lie in a table partitioned by month, so the
+    stream itself holds no state, and a row counts however late it arrives.
     """
     reader = spark.readStream.schema(schemas.MONTHLY_METRICS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = (
-        reader.parquet(source)
-        .dropDuplicates(["seller_id", "month"])
-        .groupBy("month")
-        .agg(
-            F.count(F.lit(1)).alias("active_sellers"),
-            F.sum("orders").alias("orders"),
-            F.coalesce(F.sum("gmv"), F.lit(0)).cast("decimal(18,2)").alias("gmv"),
-        )
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_version", F.lit(batch_id))
-        upsert_latest(batch.sparkSession, table_path, rows, ["month"], "_version", "month")
+        session = batch.sparkSession
+        batch = batch.persist()
+        upsert_latest(session, f"{table_path}/panel", batch, ["seller_id", "month"], "loaded_at", "month")
+        months = [r["month"] for r in batch.select("month").distinct().collect()]
+        if months:
+            counts = active_sellers_by_month(read_current(session, f"{table_path}/panel", months))
+            rows = counts.withColumn("_version", F.lit(batch_id))
+            upsert_latest(session, f"{table_path}/months", rows, ["month"], "_version", "month")
+        batch.unpersist()
 
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        reader.parquet(source)
+        .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -52,4 +49,4 @@ def start_active_sellers_by_month(
 
 
 def read_active_sellers_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("month", "active_sellers", "orders", "gmv")
+    return read_current(spark, f"{table_path}/months").select("month", "active_sellers", "orders", "gmv")

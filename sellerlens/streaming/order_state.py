@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlens import schemas
 from sellerlens.operators.panel import rollup_orders
 from sellerlens.plans.panel import ORDER_ID_RANGE_BITS, read_orders_table, upsert_orders
-from sellerlens.sources.upsert import upsert_latest
+from sellerlens.sources.upsert import read_current, upsert_latest
 
 
 def order_stream(
@@ -82,12 +82,14 @@ def start_seller_month_panel(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()
         upsert_orders(session, orders_path, batch, range_bits)
         touched = batch.select(
             "seller_id", F.trunc(F.to_date("order_ts"), "month").alias("_m")
         ).distinct()
         months = [r["_m"] for r in touched.select("_m").distinct().collect()]
         if not months:
+            batch.unpersist()
             return
         current = read_orders_table(session, orders_path).filter(in_months(F.col("order_ts"), months, "timestamp_ntz"))
         affected = current.join(
@@ -99,6 +101,7 @@ def start_seller_month_panel(
         ads = ad_spend.filter(in_months(F.col("spend_date"), months, "date"))
         rows = rollup_orders(affected, ads, sellers).withColumn("_version", F.lit(batch_id))
         upsert_latest(session, panel_path, rows, ["seller_id", "month"], "_version", "month")
+        batch.unpersist()
 
     return (
         order_stream(spark, source, max_files_per_trigger, file_glob)
@@ -122,4 +125,4 @@ def in_months(col: Column, months: list[dt.date], kind: str) -> Column:
 
 
 def read_panel_table(spark: SparkSession, panel_path: str) -> DataFrame:
-    return spark.read.parquet(panel_path).select(*schemas.PANEL_FROM_ORDERS.fieldNames())
+    return read_current(spark, panel_path).select(*schemas.PANEL_FROM_ORDERS.fieldNames())

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from sellerlens import schemas
@@ -14,6 +16,7 @@ from sellerlens.operators import kpis, panel
 from sellerlens.plans.panel import apply_panel_loads, read_orders_table, upsert_orders
 from sellerlens.sources import csv_io
 from sellerlens.sources.tables import read_table
+from sellerlens.sources.upsert import read_current, upsert_latest
 from sellerlens.streaming import active_sellers, order_state
 
 
@@ -97,17 +100,50 @@ def test_panel_loads_resume_and_ignore_boundaries(spark, odd):
     work = tempfile.mkdtemp(prefix="panel-loads-")
     # Stop after the first part, then resume with everything.
     first = rows.filter(F.col("loaded_at") < F.lit(dt.datetime(2025, 2, 1)))
-    apply_panel_loads(spark, first, f"{work}/a", f"{work}/pa", batch_months=3)
-    apply_panel_loads(spark, rows, f"{work}/a", f"{work}/pa", batch_months=3)
-    apply_panel_loads(spark, rows, f"{work}/a", f"{work}/pa", batch_months=3)
-    apply_panel_loads(spark, rows, f"{work}/b", f"{work}/pb", batch_months=12)
+    apply_panel_loads(spark, first, f"{work}/a", batch_months=3)
+    apply_panel_loads(spark, rows, f"{work}/a", batch_months=3)
+    apply_panel_loads(spark, rows, f"{work}/a", batch_months=3)
+    apply_panel_loads(spark, rows, f"{work}/b", batch_months=12)
     cols = panel.PANEL_COLUMNS
-    a = spark.read.parquet(f"{work}/a").select(*cols)
-    b = spark.read.parquet(f"{work}/b").select(*cols)
+    a = read_current(spark, f"{work}/a").select(*cols)
+    b = read_current(spark, f"{work}/b").select(*cols)
     _same(a, b)
     _same(a, rows.dropDuplicates(["seller_id", "month"]))
 
 
+def test_late_rows_with_an_old_load_time_are_merged(spark):
+    def rows(*keys):
+        month, loaded = dt.date(2025, 1, 1), dt.datetime(2025, 2, 3)
+        return spark.createDataFrame([(s, month, 0, 1, Decimal(g), 0, None, True, loaded - dt.timedelta(days=d)) for s, g, d in keys], schemas.MONTHLY_METRICS)
+
+    table = os.path.join(tempfile.mkdtemp(prefix="late-rows-"), "t")
+    apply_panel_loads(spark, rows(("a", 1, 0)), table)
+    apply_panel_loads(spark, rows(("a", 1, 0), ("b", 2, 0)), table)
+    apply_panel_loads(spark, rows(("a", 9, 5), ("c", 3, 9)), table)
+    assert {r.seller_id: int(r.gmv) for r in read_current(spark, table).collect()} == {"a": 1, "b": 2, "c": 3}
+
+
+def test_a_stop_in_mid_write_leaves_the_table_unchanged(spark, monkeypatch):
+    table = os.path.join(tempfile.mkdtemp(prefix="stopped-"), "t")
+    frame = lambda *rows: spark.createDataFrame(rows, "k int, v int, part int")
+    upsert_latest(spark, table, frame((1, 1, 0), (2, 1, 0), (3, 1, 1)), ["k"], "v", "part")
+    before = sorted(map(tuple, read_current(spark, table).select("k", "v", "part").collect()))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "createDataFrame", stop)  # the log entry is never written
+        batch = spark.range(1).selectExpr("1 as k", "2 as v", "0 as part")
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert_latest(spark, table, batch, ["k"], "v", "part")
+    assert sorted(map(tuple, read_current(spark, table).select("k", "v", "part").collect())) == before
+    upsert_latest(spark, table, frame((1, 2, 0)), ["k"], "v", "part")
+    assert sorted(map(tuple, read_current(spark, table).select("k", "v", "part").collect())) == [(1, 2, 0), (2, 1, 0), (3, 1, 1)]
+    plan = read_current(spark, table, [1])._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*part#", plan)
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # made-up rows for the test: spaces, quotes, separators, line breaks, empty text and nulls
     rows = [
@@ -120,10 +156,8 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     df = spark.createDataFrame(rows, schemas.AB_TEST)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "ab")
     csv_io.write_csv(df, path)
-    back = csv_io.read_csv(spark, path, schemas.AB_TEST)
-    # An empty field means NULL in these files, so empty text reads back as NULL.
-    expected = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
+    back = csv_io.read_csv(spark, path, schemas.AB_TEST, multi_line=True)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
 def test_csv_round_trip_of_panel_types(spark):
