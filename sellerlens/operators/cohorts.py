@@ -88,8 +88,7 @@ def cohort_revenue_retention(sellers: DataFrame, panel: DataFrame, max_tenure: i
     """
     s = distinct_sellers(sellers).select("seller_id", "signup_month")
     per_tenure = (
-        distinct_panel(panel)
-        .filter(F.col("tenure_months").between(0, max_tenure))
+        distinct_panel(panel.filter(F.col("tenure_months").between(0, max_tenure)))
         .select("seller_id", "tenure_months", "gmv")
         .join(s, "seller_id")
         .groupBy("signup_month", "tenure_months")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.functions.distributions import (
@@ -31,35 +31,6 @@ from sellerlens.sources.tables import distinct_experiment, distinct_panel, disti
 CONTROL = "control"
 TREATMENT = "treatment"
 
-# Two-sided 95% normal quantile and the 80% quantile used for the detectable effect.
-Z_975 = normal_quantile(0.975)
-Z_80 = normal_quantile(0.8)
-
-MEAN_TEST_COLUMNS = [
-    "control_mean",
-    "treatment_mean",
-    "abs_lift",
-    "rel_lift_pct",
-    "t_stat",
-    "p_value",
-    "cohens_d",
-    "ci_95_low",
-    "ci_95_high",
-    "significant_at_5pct",
-]
-
-RATE_TEST_COLUMNS = [
-    "control_rate",
-    "treatment_rate",
-    "abs_lift_pp",
-    "rel_lift_pct",
-    "chi2_stat",
-    "p_value",
-    "ci_95_low_pp",
-    "ci_95_high_pp",
-    "significant_at_5pct",
-]
-
 
 # --------------------------------------------------------------------------
 # Building an experiment from seller tables
@@ -99,8 +70,7 @@ def experiment_assign(
 def early_gmv(enrolled: DataFrame, panel: DataFrame, max_tenure: int = 2) -> DataFrame:
     """GMV over tenure months 0..``max_tenure`` per enrolled seller, 0 without rows."""
     early = (
-        distinct_panel(panel)
-        .filter(F.col("tenure_months").between(0, max_tenure))
+        distinct_panel(panel.filter(F.col("tenure_months").between(0, max_tenure)))
         .groupBy("seller_id")
         .agg(F.sum("gmv").alias("early_gmv"))
     )
@@ -156,9 +126,11 @@ def experiment_table(
     """Stand-in experiment table built from seller tables: enrolment, outcome and flag."""
     enrolled = experiment_assign(sellers, as_of, lookback)
     outcome = early_gmv(enrolled, panel)
+    # Nobody enrolled signed up before the cutoff, so earlier orders can't count.
+    cutoff = F.add_months(F.lit(as_of).cast("date"), -lookback)
     activated = activation_flag(
         distinct_sellers(sellers).join(enrolled.select("seller_id"), "seller_id", "left_semi"),
-        orders,
+        orders.filter(F.col("order_ts") >= cutoff.cast("timestamp_ntz")),
         activation_days,
     )
     return (
@@ -424,3 +396,34 @@ def ab_readout(ab: DataFrame, metric: str = "gmv_90d", flag: str = "activated")
         mde_column().alias("gmv_mde_at_80pct_power"),
         *rate_test_columns("act_"),
     )
+
+
+def experiment_monitor(ab: DataFrame, sellers: DataFrame, prior_variance: float = 0.01, alpha: float = 0.05) -> DataFrame:
+    """Activation lift after each signup day, with a p-value that allows for daily looks.
+
+    The evidence of a day compares a lift drawn from a normal prior with no
+    lift at all; the p-value is the inverse of the greatest evidence so far.
+    It never rises, so stopping at the first day below ``alpha`` is valid. One
+    row per day on which somebody enrolled signed up.
+    """
+    arms = distinct_experiment(ab).filter(F.col("group").isin(CONTROL, TREATMENT)).select("seller_id", "group", "activated")
+    joined = arms.join(distinct_sellers(sellers).select("seller_id", F.to_date("signup_ts").alias("signup_date")), "seller_id")
+    daily = joined.groupBy("signup_date").agg(
+        *[F.count_if(F.col("group") == arm).alias(f"n{i}") for i, arm in ((1, CONTROL), (2, TREATMENT))],
+        *[F.count_if((F.col("group") == arm) & F.col("activated")).alias(f"y{i}") for i, arm in ((1, CONTROL), (2, TREATMENT))],
+    )
+    so_far = Window.orderBy("signup_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    n1, n2, y1, y2 = (F.col(c) for c in ("n1", "n2", "y1", "y2"))
+    rate = (y1 + y2) / (n1 + n2)
+    variance = F.when((n1 > 0) & (n2 > 0), rate * (1 - rate) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
+    v, w, lift = F.col("v"), F.lit(prior_variance), F.col("treatment_rate") - F.col("control_rate")
+    evidence = F.when(v > 0, F.sqrt(v / (v + w)) * F.exp(w * lift * lift / (2 * v * (v + w)))).otherwise(1.0)
+    return (
+        daily.select("signup_date", *[F.sum(c).over(so_far).alias(c) for c in ("n1", "n2", "y1", "y2")])
+        .select("signup_date", "n1", "n2", F.try_divide(y1, n1).alias("control_rate"), F.try_divide(y2, n2).alias("treatment_rate"), variance.alias("v"))
+        .withColumn("p_value", F.least(F.lit(1.0), 1 / F.max(evidence).over(so_far)))
+        .select(
+            "signup_date", n1.alias("n_control"), n2.alias("n_treatment"), "control_rate", "treatment_rate",
+            (100 * lift).alias("abs_lift_pp"), "p_value", (F.col("p_value") < alpha).alias("can_stop"),
+        )
+    )

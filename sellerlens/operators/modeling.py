@@ -158,6 +158,21 @@ def standard_scale(train: DataFrame, table: DataFrame, numeric: list[str] = NUME
     return prep.scale(table)
 
 
+def one_hot_encode(train: DataFrame, table: DataFrame, categorical: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """One row per seller of ``table`` and level seen in ``train``: ``feature`` and its 0/1 ``indicator``.
+
+    Nulls and unseen values give 0 for every level of their column.
+    """
+    levels = fit_preparation(train, [], categorical).levels
+    pairs = [
+        F.struct(F.lit(f"{col}_{value}").alias("feature"), F.coalesce((F.col(col) == F.lit(value)).cast("int"), F.lit(0)).alias("indicator"))
+        for col, values in levels.items()
+        for value in values
+    ]
+    kind = "array<struct<feature: string, indicator: int>>"
+    return table.select("seller_id", F.explode(F.array(*pairs).cast(kind)).alias("level")).select("seller_id", "level.*")
+
+
 # --------------------------------------------------------------------------
 # Class weights
 # --------------------------------------------------------------------------

@@ -94,8 +94,9 @@ def panel_enrich(panel: DataFrame, sellers: DataFrame) -> DataFrame:
 def latest_by_key(df: DataFrame, keys: list[str], order_col: str, columns: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    Runs as ``max_by`` over a struct in a hash aggregate, so partial results are
-    merged map-side and no per-key sort or window is needed.
+    Runs as ``max_by`` over a struct, so partial results are merged before the
+    shuffle and no window is needed. Rows with text columns are sorted by key
+    for it, since Spark hashes only fixed-size results.
     """
     payload = [c for c in columns if c not in keys]
     picked = df.groupBy(*keys).agg(
@@ -215,7 +216,3 @@ def panel_reconciliation(
         (F.col("feed_gmv") - F.col("reported_gmv")).cast("decimal(18,2)").alias("gmv_diff"),
         (F.col("feed_returns") - F.col("reported_returns")).alias("returns_diff"),
     )
-
-def panel_current(panel_rows: DataFrame) -> DataFrame:
-    """Current panel: per ``(seller_id, month)`` the most recently loaded row."""
-    return latest_by_key(panel_rows, ["seller_id", "month"], "loaded_at", PANEL_COLUMNS)
