@@ -153,7 +153,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     seeds = stored(texts.mapInArrow(_seeds(window), f"{KEYS}, gram bigint, word int"), "seeds")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "word")
     grams = seeds.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    shared = grams.filter(F.col("first") < F.col("last")).select("gram", F.col("first.doc_id").alias("first_in"))
+    # Stored, so that the join can split the shuffled places of a very common passage.
+    shared = stored(grams.filter(F.col("first") < F.col("last")).select("gram", F.col("first.doc_id").alias("first_in")), "shared-grams")
     hits = stored(seeds.join(shared, "gram").select("doc_id", "text_key", "word", "first_in").distinct(), "hits")
     wanted = hits.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(F.sort_array(F.collect_list("word")).alias("at"))
     around = (
