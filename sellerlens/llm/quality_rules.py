@@ -25,10 +25,14 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 SAMPLE_ROWS = 2000
 
+
 def rejection_rules() -> dict[str, Column]:
     """Rules by name over ``text`` and its counts; true means that the text is rejected."""
     text, n_words = F.col("text"), F.col("n_words")
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
     return {
         # Spam and broken tables: a symbol for every four words.
         "symbols": F.col("n_symbols") * 4 > n_words,
@@ -54,7 +58,8 @@ def rule_order(counted: DataFrame, rules: dict[str, Column], rows: int = SAMPLE_
     reading them takes. Rules that reject nothing come last, the cheapest
     first.
     """
-    sample = stored(counted.limit(rows), "rule-sample")
+    # One task reads file after file until it has enough rows.
+    sample = stored(counted.coalesce(1).limit(rows), "rule-sample")
 
     def timed(test: Column) -> tuple[float, int]:
         start = time.perf_counter()
