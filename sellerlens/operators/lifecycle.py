@@ -90,11 +90,10 @@ def seller_survival(panel: DataFrame, sellers: DataFrame, as_of: str, by: str =
     )
 
 
-def churn_snapshots(panel: DataFrame, sellers: DataFrame, as_of: str, months: int = 3, horizon: int = 2) -> DataFrame:
-    """Every active seller-month with its latest ``months`` of behaviour and whether the seller then went dark.
+def _seller_months(panel: DataFrame, sellers: DataFrame, months: int, horizon: int) -> DataFrame:
+    """Every active month of every known seller with its latest ``months`` of behaviour.
 
     ``churned`` is 1 when none of the next ``horizon`` months has a panel row.
-    Later rows never change a snapshot.
     """
     month_no = F.year("month") * 12 + F.month("month")
     rows = distinct_panel(panel).withColumn("n", month_no).withColumn("value", F.col("gmv").cast("double"))
@@ -113,7 +112,7 @@ def churn_snapshots(panel: DataFrame, sellers: DataFrame, as_of: str, months: in
         F.count("*").over(recent).alias("months_observed"),
         values.alias("series"),
         (F.count("*").over(seller.rangeBetween(1, horizon)) == 0).cast("int").alias("churned"),
-    ).filter(F.col("snapshot_month") <= F.add_months(F.lit(as_of).cast("date"), -(horizon + 1)))
+    )
     n = F.size("series")
     middle = (n - 1) / 2
     above = F.aggregate(F.transform("series", lambda y, i: (i - middle) * y), F.lit(0.0), lambda a, b: a + b)
@@ -123,3 +122,23 @@ def churn_snapshots(panel: DataFrame, sellers: DataFrame, as_of: str, months: in
         "seller_id", "snapshot_month", "tenure_months", "avg_gmv", "gmv_std", "avg_orders", "return_rate", "avg_ads_spend",
         "months_observed", "gmv_trend", "category", "country", "tier", "seller_quality", "churned",
     )
+
+
+def churn_snapshots(panel: DataFrame, sellers: DataFrame, as_of: str, months: int = 3, horizon: int = 2) -> DataFrame:
+    """Every active seller-month with its latest ``months`` of behaviour and whether the seller then went dark.
+
+    Covers the months that ``horizon`` full ones follow. Later rows never
+    change a snapshot.
+    """
+    last = F.add_months(F.lit(as_of).cast("date"), -(horizon + 1))
+    return _seller_months(panel, sellers, months, horizon).filter(F.col("snapshot_month") <= last)
+
+
+def current_snapshots(panel: DataFrame, sellers: DataFrame, as_of: str, months: int = 3) -> DataFrame:
+    """The same behaviour for sellers active in the latest full month, whose future is still open.
+
+    Only the ``months`` before ``as_of`` are read.
+    """
+    today = F.lit(as_of).cast("date")
+    recent = panel.filter((F.col("month") >= F.add_months(today, -months)) & (F.col("month") < today))
+    return _seller_months(recent, sellers, months, 1).filter(F.col("snapshot_month") == F.add_months(today, -1)).drop("churned")

@@ -254,10 +254,11 @@ def train_gbt(
     learning_rate: float = 0.06,
     seed: int = 42,
     label: str = LABEL,
+    numeric: list[str] = NUMERIC_FEATURES,
 ) -> ChurnModel:
     """Weighted gradient-boosted trees on standardised numerics and one-hot levels."""
     ensure_checkpoint_dir(train.sparkSession)
-    prep = fit_preparation(train)
+    prep = fit_preparation(train, numeric)
     rows = _training_rows(train, prep, label).select("features", "_label", "tree_weight").persist()
     try:
         gbt = GBTClassifier(

@@ -57,6 +57,19 @@ def run_segment_forecasts_by_country(spark: SparkSession, tables_dir: str) -> Da
     return forecast.auto_forecast(_series(spark, tables_dir, by="country", total=False), 3)
 
 
+def run_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tuned forecasts from every past month, beside what happened."""
+    return forecast.forecast_backtest(_series(spark, tables_dir), 3)
+
+
+def run_gmv_driver_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GMV forecasts from the number of active sellers and the season."""
+    activity = forecast.monthly_activity(
+        read_table(spark, tables_dir, "monthly_metrics"), read_table(spark, tables_dir, "sellers"), AS_OF
+    )
+    return forecast.gmv_driver_forecast(activity, FIXED_ALPHA, FIXED_BETA, 3)
+
+
 def monthly_gmv_sql(by: str | None = "category", total: bool = True) -> str:
     """DuckDB statement of the monthly GMV series."""
     base = """WITH s AS (SELECT DISTINCT * FROM sellers),

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sellerlens.operators import experiment, lifecycle
+from sellerlens.operators import experiment, lifecycle, modeling
+from sellerlens.operators.churn import NUMERIC_FEATURES
 from sellerlens.plans.defaults import AS_OF
+from sellerlens.session import checkpoint_root, ensure_checkpoint_dir
 from sellerlens.sources.tables import read_table
+from sellerlens.sources.upsert import upsert_latest
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -28,6 +32,34 @@ def run_churn_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.churn_snapshots(*_inputs(spark, tables_dir), AS_OF)
 
 
+def queue_at_risk(spark: SparkSession, scores: DataFrame, as_of: str, path: str) -> None:
+    """Put the sellers marked ``queued`` into the queue table at ``path``, one entry per seller and ``as_of``.
+
+    A seller queued again for the same date replaces its own entry.
+    """
+    entries = scores.filter("queued").select(
+        "seller_id", "churn_risk_score", F.current_timestamp().alias("queued_at"), F.lit(as_of).cast("date").alias("as_of")
+    )
+    upsert_latest(spark, path, entries, ["seller_id"], "queued_at", "as_of")
+
+
+def run_churn_early_warning(spark: SparkSession, tables_dir: str, queue: str | None = None) -> DataFrame:
+    """Score all currently active sellers for going dark within two months and queue those at risk.
+
+    The queue lies at ``queue``, by default in the shared checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    inputs = _inputs(spark, tables_dir)
+    history = lifecycle.churn_snapshots(*inputs, AS_OF).checkpoint()
+    model = modeling.train_gbt(history, numeric=[*NUMERIC_FEATURES, "tenure_months"])
+    scores = model.score(lifecycle.current_snapshots(*inputs, AS_OF)).select(
+        "seller_id", "category", "country", "tier",
+        F.col("score").alias("churn_risk_score"), (F.col("score") >= 0.5).alias("queued"),
+    ).checkpoint()
+    queue_at_risk(spark, scores, AS_OF, queue or f"{checkpoint_root(spark)}/queues/churn_early_warning")
+    return scores
+
+
 def run_experiment_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activation lift after each signup day with an always-valid p-value."""
     return experiment.experiment_monitor(read_table(spark, tables_dir, "ab_test"), read_table(spark, tables_dir, "sellers"))
