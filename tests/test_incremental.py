@@ -9,6 +9,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sellerlens import schemas
@@ -168,6 +169,9 @@ def test_csv_round_trip_of_panel_types(spark):
     text = spark.read.text(path).collect()
     assert any("True" in r.value for r in text)
     assert csv_io.read_csv(spark, path, schemas.MONTHLY_METRICS).collect() == df.collect()
+    with pytest.raises(AnalysisException):
+        csv_io.write_csv(df.limit(0), path)
+    assert csv_io.read_csv(spark, path, schemas.MONTHLY_METRICS).count() == 1
 
 
 def test_order_batches_end_in_the_same_table(spark, odd):
