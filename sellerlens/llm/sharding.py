@@ -63,14 +63,15 @@ def shard_documents(
     ``slot`` counts from 0 without gaps inside each shard. The files lie in
     one folder per shard under the shared checkpoint folder. Input columns
     named ``shard`` or ``slot`` are replaced. Rows with a null or repeated id
-    are shards' rows like any other, but share a bucket. An empty table gives
-    no rows; empty and null texts are kept.
+    are rows like any other; buckets follow the text too, so that many of them
+    don't meet in one. An empty table gives no rows; empty and null texts are
+    kept.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_col) + F.lit(1)), F.lit(0))).first()
     tasks = task_count(spark, size, TASK_BYTES)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(tasks * BUCKETS_PER_TASK))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(tasks * BUCKETS_PER_TASK))
     # One row per bucket, that is 24 bytes for at least 32 MB of text in a large corpus.
     offsets = docs.groupBy(bucket.alias("bucket")).count().select(
         "bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("before")
