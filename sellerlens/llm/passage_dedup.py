@@ -4,9 +4,14 @@ A suffix array holds every place of a corpus, sorted by the text that follows
 it, so repeated passages end up side by side. Here only the places selected
 by their content are kept: in every window of words, the one whose next few
 words hash lowest (its minimiser). A repeated passage selects the same places
-wherever it stands. Places that share those few words with others are sorted
-by what follows and by what precedes them, and compared with their neighbours
-in either order to extend each match to the right and to the left.
+wherever it stands. Each run of words of the wanted length thus belongs to one
+selected place, and equal runs belong to places with the same few words.
+
+Where all such places have the same text around them, their runs are repeated
+as a whole. The others are sorted by what follows and by what precedes them,
+and compared with their neighbours in either order to extend each match to the
+right and to the left. Where a match is long enough, the runs themselves are
+compared.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerlens.llm.tables import stored, task_count
-from sellerlens.llm.wordhash import gram_hashes, rows_of, split_words, text_slices
+from sellerlens.llm.wordhash import gram_hashes, rows_of, sequence_hashes, split_words, text_slices
 
 MIN_WORDS = 50
 GRAM = 12
@@ -28,11 +33,16 @@ ROWS_PER_TASK = 500_000
 KEYS = "doc_id bigint, text_key bigint"
 
 
-def minimisers(grams: np.ndarray, window: int) -> np.ndarray:
-    """Places whose gram hashes lowest in some window of ``window`` places; the leftmost on a tie."""
+def minimisers(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places whose gram hashes lowest in some window of ``window`` places; the leftmost on a tie.
+
+    With each place come the first window that selects it and their number;
+    they follow one another.
+    """
     if len(grams) < window:
-        return np.zeros(0, np.int64)
-    return np.unique(sliding_window_view(grams, window).argmin(axis=1) + np.arange(len(grams) - window + 1))
+        return (np.zeros(0, np.int64),) * 3
+    lowest = sliding_window_view(grams, window).argmin(axis=1) + np.arange(len(grams) - window + 1)
+    return np.unique(lowest, return_index=True, return_counts=True)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -43,25 +53,33 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(at, len(part)), [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
 
 
-def _seeds(window: int):
-    """The selected places of each text with the hash of the words that begin there."""
+def _seeds(min_words: int):
+    """The selected places of each text with the hash of the words that begin there.
+
+    ``start`` and ``runs`` are the first and the number of the runs that belong
+    to the place, ``block`` is the hash of all their words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _slices(batches):
             grams = [gram_hashes(words, GRAM) for words in texts]
-            places = [minimisers(g, window) for g in grams]
+            found = [minimisers(g, min_words - GRAM + 1) for g in grams]
+            blocks = [sequence_hashes(words, start, start + runs + min_words - 1) for words, (_, start, runs) in zip(texts, found)]
+            place, start, runs = (np.concatenate(x).astype(np.int32) for x in zip(*found))
             yield from rows_of(
                 batch,
-                np.array([len(p) for p in places]),
-                gram=pa.array(np.concatenate([g[p] for g, p in zip(grams, places)]).view(np.int64)),
-                word=pa.array(np.concatenate(places).astype(np.int32)),
+                np.array([len(p) for p, _, _ in found]),
+                gram=pa.array(np.concatenate([g[p] for g, (p, _, _) in zip(grams, found)]).view(np.int64)),
+                word=pa.array(place), start=pa.array(start), runs=pa.array(runs),
+                block=pa.array(np.concatenate(blocks).view(np.int64)),
             )
 
     return run
 
 
-def _contexts(window: int):
-    """The ``window`` words after and before each place in ``at``, nearest first, two bytes a word."""
+def _contexts(min_words: int):
+    """The words after and before each place in ``at``, nearest first, two bytes a word, and the hashes of its runs."""
+    window = min_words - GRAM + 1
 
     def codes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         # 0 marks the end of a text and equals nothing.
@@ -75,15 +93,21 @@ def _contexts(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _slices(batches):
-            places = [np.array(at) for at in batch.column("at").to_pylist()]
-            grams = [gram_hashes(words, GRAM)[at] for words, at in zip(texts, places)]
+            at = batch.column("at")
+            cuts = np.cumsum(at.value_lengths().to_numpy())
+            place, start, runs = (at.flatten().field(name).to_numpy() for name in ("word", "start", "runs"))
+            places, starts, counts = (np.split(x, cuts[:-1]) for x in (place, start, runs))
+            grams = [gram_hashes(words, GRAM)[p] for words, p in zip(texts, places)]
+            every = [np.repeat(s - np.cumsum(n) + n, n) + np.arange(n.sum()) for s, n in zip(starts, counts)]
+            hashes = [sequence_hashes(words, first, first + min_words) for words, first in zip(texts, every)]
             yield from rows_of(
                 batch.drop_columns("at"),
                 np.array([len(p) for p in places]),
                 gram=pa.array(np.concatenate(grams).view(np.int64)),
-                word=pa.array(np.concatenate(places).astype(np.int32)),
-                ahead=column([codes(w, at + GRAM) for w, at in zip(texts, places)]),
-                behind=column([codes(w[::-1], len(w) - at) for w, at in zip(texts, places)]),
+                word=pa.array(place), start=pa.array(start),
+                hashes=pa.ListArray.from_arrays(np.append(0, np.cumsum(runs)).astype(np.int32), np.concatenate(hashes).view(np.int64)),
+                ahead=column([codes(w, p + GRAM) for w, p in zip(texts, places)]),
+                behind=column([codes(w[::-1], len(w) - p) for w, p in zip(texts, places)]),
             )
 
     return run
@@ -136,50 +160,64 @@ def _extended(places: DataFrame, side: str, tasks: int, window: int) -> DataFram
     return both.select("doc_id", "text_key", "word", "reach")
 
 
+def _repeated_runs(around: DataFrame, tasks: int, min_words: int) -> DataFrame:
+    """The runs at the places ``around`` that are found at another place too, one row each."""
+    window = min_words - GRAM + 1
+    place = F.struct("doc_id", "text_key", "word").alias("place")
+    ahead = _extended(around, "ahead", tasks, window).select(place, F.col("reach").alias("ahead"), F.lit(0).alias("behind"))
+    behind = _extended(around, "behind", tasks, window).select(place, F.lit(0).alias("ahead"), F.col("reach").alias("behind"))
+    long = ahead.union(behind).groupBy("place").agg((F.max("ahead") + F.max("behind") + GRAM).alias("words")).filter(F.col("words") >= min_words)
+    runs = (
+        around.select(place, "start", "hashes").join(long.select("place"), "place")
+        .select("place.doc_id", "place.text_key", "start", F.posexplode("hashes").alias("after", "run"))
+        .select("doc_id", "text_key", (F.col("start") + F.col("after")).alias("start"), "run")
+    )
+    runs = stored(runs, "runs")
+    # Stored, so that the join can split the shuffled places of a very common run.
+    shared = stored(runs.groupBy("run").agg(F.min("doc_id").alias("first_in"), F.count("*").alias("places")).filter("places > 1").drop("places"), "shared-runs")
+    return runs.join(shared, "run").select("doc_id", "text_key", "start", F.lit(1).alias("runs"), "first_in")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of ``min_words`` or more whose words all stand in longer runs found elsewhere.
+    """Passages of ``min_words`` or more whose words all stand in runs of that length found elsewhere.
 
     Returns ``doc_id``, ``start_word`` (from 0), ``words`` and ``first_in``,
-    the smallest document in which a part of the passage occurs; where that is
-    the document itself, it may keep the passage. Words are separated by
-    blanks and compared without ASCII case. Every run of ``min_words`` words
-    that occurs twice, in one text or in two, is part of a passage. A document
-    is known by its id and text, so repeated rows count once. Null, empty and
-    short texts have no passages.
+    the smallest document that holds every run of ``min_words`` words of the
+    passage; where that is the document itself, it keeps the passage. A new
+    passage starts where that document changes, so neighbours may overlap by
+    up to ``min_words - 1`` words; words that are also in a passage to keep
+    stay. Words are separated by blanks and compared without ASCII case. Every
+    run of ``min_words`` words that occurs twice, in one text or in two, is
+    part of one passage. A document is known by its id and text, so repeated
+    rows count once. Null, empty and short texts have no passages.
     """
-    window = min_words - GRAM + 1
     key = F.xxhash64("text").alias("text_key")
     texts = docs.select("doc_id", key, "text")
-    seeds = stored(texts.mapInArrow(_seeds(window), f"{KEYS}, gram bigint, word int"), "seeds")
+    seeds = stored(texts.mapInArrow(_seeds(min_words), f"{KEYS}, gram bigint, word int, start int, runs int, block bigint"), "seeds")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "word")
-    grams = seeds.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    alike = (F.min("block") == F.max("block")).alias("alike")
+    grams = seeds.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last"), alike)
     # Stored, so that the join can split the shuffled places of a very common passage.
-    shared = stored(grams.filter(F.col("first") < F.col("last")).select("gram", F.col("first.doc_id").alias("first_in")), "shared-grams")
-    hits = stored(seeds.join(shared, "gram").select("doc_id", "text_key", "word", "first_in").distinct(), "hits")
-    wanted = hits.groupBy(F.struct("doc_id", "text_key").alias("key")).agg(F.sort_array(F.collect_list("word")).alias("at"))
+    shared = stored(grams.filter(F.col("first") < F.col("last")).select("gram", F.col("first.doc_id").alias("first_in"), "alike"), "shared-grams")
+    hits = stored(seeds.join(shared, "gram").select("doc_id", "text_key", "word", "start", "runs", "first_in", "alike").distinct(), "hits")
+    at = F.sort_array(F.collect_list(F.struct("word", "start", "runs"))).alias("at")
+    wanted = hits.filter(~F.col("alike")).groupBy(F.struct("doc_id", "text_key").alias("key")).agg(at)
     around = (
         texts.select(F.struct("doc_id", "text_key").alias("key"), "text")
         .join(wanted, "key").dropDuplicates(["key"])
         .select("key.*", "text", "at")
-        .mapInArrow(_contexts(window), f"{KEYS}, gram bigint, word int, ahead binary, behind binary")
+        .mapInArrow(_contexts(min_words), f"{KEYS}, gram bigint, word int, start int, hashes array<bigint>, ahead binary, behind binary")
     )
     around = stored(around, "contexts")
     tasks = task_count(docs.sparkSession, around.count(), ROWS_PER_TASK)
-    ahead = _extended(around, "ahead", tasks, window).select(
-        "doc_id", "text_key", F.col("word").alias("start"), (F.col("word") + GRAM + F.col("reach")).alias("stop"), "word"
-    )
-    behind = _extended(around, "behind", tasks, window).select(
-        "doc_id", "text_key", (F.col("word") - F.col("reach")).alias("start"), (F.col("word") + GRAM).alias("stop"), "word"
-    )
-    text = Window.partitionBy("doc_id", "text_key").orderBy("start", "stop")
-    opens = F.coalesce(F.col("start") > F.max("stop").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    origin = hits.select("doc_id", "text_key", F.col("word").alias("start"), (F.col("word") + GRAM).alias("stop"), "first_in")
-    runs = ahead.union(behind).drop("word").withColumn("first_in", F.lit(None).cast("bigint")).union(origin)
+    whole = hits.filter("alike").select("doc_id", "text_key", "start", "runs", "first_in")
+    text = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    follows = F.lag(F.col("start") + F.col("runs")).over(text).eqNullSafe(F.col("start")) & F.lag("first_in").over(text).eqNullSafe(F.col("first_in"))
     return (
-        runs.withColumn("opens", opens.cast("int"))
+        whole.union(_repeated_runs(around, tasks, min_words))
+        .withColumn("opens", (~follows).cast("int"))
         .withColumn("passage", F.sum("opens").over(text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("doc_id", "text_key", "passage")
-        .agg(F.min("start").alias("start_word"), (F.max("stop") - F.min("start")).alias("words"), F.min("first_in").alias("first_in"))
-        .filter(F.col("words") >= min_words)
+        .agg(F.min("start").alias("start_word"), (F.sum("runs") + min_words - 1).cast("int").alias("words"), F.min("first_in").alias("first_in"))
         .select("doc_id", "start_word", "words", "first_in")
     )

@@ -43,20 +43,27 @@ def test_inline_passage_of_short_sentences_is_found(spark):
     assert all(r.stop - r.start > 0.7 * len(passage) for r in rows)
 
 
-def repeated_runs(texts: dict[int, list[str]], n: int) -> dict[int, set[int]]:
-    """Words of each text that stand in a run of ``n`` found at another place."""
+def expected_passages(texts: dict[int, list[str]], n: int = 50) -> list[tuple[int, int, int, int]]:
+    """Document, first word, length and first document of the runs of ``n`` words found at another place."""
     seen: dict[tuple, list] = {}
     for i, w in texts.items():
         for p in range(len(w) - n + 1):
             seen.setdefault(tuple(w[p : p + n]), []).append((i, p))
-    out: dict[int, set[int]] = {i: set() for i in texts}
-    for places in seen.values():
-        if len(places) > 1:
-            for i, p in places:
-                out[i].update(range(p, p + n))
+    first = {place: min(places)[0] for places in seen.values() if len(places) > 1 for place in places}
+    out: list[tuple[int, int, int, int]] = []
+    for (i, p), origin in sorted(first.items()):
+        if first.get((i, p - 1)) == origin:
+            out[-1] = (i, out[-1][1], out[-1][2] + 1, origin)
+        else:
+            out.append((i, p, n, origin))
     return out
 
 
+def found_passages(spark, texts: dict[int, list[str]]) -> list[tuple[int, int, int, int]]:
+    docs = documents(spark, {i: " ".join(w) for i, w in texts.items()})
+    return sorted(map(tuple, passage_dedup.repeated_passages(docs.union(docs.limit(20))).collect()))
+
+
 def test_passages_against_all_runs(spark):
     rng = random.Random(3)
     pool = [words(rng, rng.randint(45, 90)) for _ in range(12)]
@@ -68,24 +75,28 @@ def test_passages_against_all_runs(spark):
             a = rng.randint(0, 30)
             parts += [part[a : a + rng.randint(30, 90)], words(rng, rng.randint(0, 30))]
         texts[i] = [w for part in parts for w in part]
-    found = passage_dedup.repeated_passages(documents(spark, {i: " ".join(w) for i, w in texts.items()})).collect()
-    covered: dict[int, set[int]] = {i: set() for i in texts}
-    for r in found:
-        assert r.words >= 50
-        covered[r.doc_id].update(range(r.start_word, r.start_word + r.words))
-    long, short = repeated_runs(texts, 50), repeated_runs(texts, passage_dedup.GRAM)
-    assert sum(map(len, long.values())) > 1000
-    for i in texts:
-        assert long[i] <= covered[i] <= short[i]
+    expected = expected_passages(texts)
+    assert sum(n for _, _, n, _ in expected) > 1000
+    assert found_passages(spark, texts) == expected
+
+
+def test_passage_is_kept_by_the_first_document_that_holds_all_of_it(spark):
+    rng = random.Random(8)
+    long, other = words(rng, 120), words(rng, 40)
+    texts = {
+        1: words(rng, 30) + long[40:60] + words(rng, 30), 2: words(rng, 9) + long, 3: long + words(rng, 9),
+        4: words(rng, 9) + other + long[:40], 5: other + words(rng, 9), 6: long[20:90],
+    }
+    assert found_passages(spark, texts) == [(2, 9, 120, 2), (3, 0, 120, 2), (6, 0, 70, 2)]
 
 
 def test_passages_of_one_very_common_text(spark):
     rng = random.Random(4)
-    passage = " ".join(words(rng, 60))
-    texts = {i: f"{' '.join(words(rng, i % 7))} {passage} {' '.join(words(rng, i % 5))}" for i in range(600)}
-    rows = passage_dedup.repeated_passages(documents(spark, texts)).collect()
-    assert sorted(r.doc_id for r in rows) == list(texts)
-    assert {r.words for r in rows} <= {60, 61, 62} and {r.first_in for r in rows} == {0}
+    passage = words(rng, 60)
+    texts = {i: words(rng, i % 7) + passage + words(rng, i % 5) for i in range(600)}
+    found = found_passages(spark, texts)
+    assert found == expected_passages(texts)
+    assert {i for i, _, n, origin in found if n >= 60 and origin == 0} == set(texts)
     assert passage_dedup.repeated_passages(empty(spark)).count() == 0
 
 
