@@ -90,6 +90,12 @@ def test_passage_is_kept_by_the_first_document_that_holds_all_of_it(spark):
     assert found_passages(spark, texts) == [(2, 9, 120, 2), (3, 0, 120, 2), (6, 0, 70, 2)]
 
 
+def test_neighbouring_short_repeats_are_no_passage(spark):
+    rng = random.Random(9)
+    a, b = words(rng, 30), words(rng, 30)
+    assert found_passages(spark, {1: a + words(rng, 30), 2: b + words(rng, 30), 3: words(rng, 5) + a + b}) == []
+
+
 def test_passages_of_one_very_common_text(spark):
     rng = random.Random(4)
     passage = words(rng, 60)
