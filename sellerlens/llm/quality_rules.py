@@ -40,10 +40,10 @@ def rejection_rules() -> dict[str, Column]:
         "word_length": ~F.col("word_chars").between(2 * n_words, 30 * n_words),
         # A repeated line for every ten words.
         "repeated_lines": F.col("n_dup_lines") * 10 > n_words,
-        # More capitals than small letters, counted only where a stretch without small letters occurs.
-        "capitals": text.rlike("[A-Z]{2}[^a-z]{20}") & (count("[A-Z]") > count("[a-z]")),
-        # Over a third of the characters are digits, counted only where a stretch without small letters occurs.
-        "digits": text.rlike("[0-9][^a-z]{20}") & (count("[0-9]") * 3 > F.length(text)),
+        # More capitals than small letters.
+        "capitals": count("[A-Z]") > count("[a-z]"),
+        # Over a third of the characters are digits.
+        "digits": count("[0-9]") * 3 > F.length(text),
         # One line in three breaks off.
         "cut_lines": F.contains(text, F.lit("...\n")) & (count(r"\.\.\.\n") * 3 > count("\n")),
         # Placeholder text and markup left over from a page.

@@ -151,3 +151,13 @@ def test_rules_reject_junk_in_any_order(spark):
     for order in (list(rules), list(rules)[::-1]):
         passed = counted.select("doc_id", quality_rules.cascade(rules, order).alias("ok")).collect()
         assert [r.doc_id for r in passed if r.ok] == [0]
+
+
+def test_digits_and_capitals_count_between_small_letters(spark):
+    rng = random.Random(6)
+    lists = [
+        " ".join(f"id {rng.randint(10000, 99999)} qty {rng.randint(1000, 9999)}" for _ in range(20)),
+        " ".join(f"{''.join(rng.choices('ABCDEFGH', k=6))} a{rng.choice('bcdef')}" for _ in range(20)),
+    ]
+    rows = quality_rules.judge_quality(documents(spark, dict(enumerate(lists)), odd=False)).collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, False)] * 2
