@@ -29,7 +29,7 @@ PHRASES = {
 """Phrases that are always reported, at every place, and the label of each."""
 
 NAMES = [
-    # label, keyword, name in normalised text
+    # label, keyword that stands in every text the name matches, name in normalised text
     ("gpl-3.0", "gnu", "gnu general public licen[cs]e (version 3|v3)( 0)?( or( any)? later( version)?)?"),
     ("gpl-2.0", "gnu", "gnu general public licen[cs]e (version 2|v2)( 0)?( or( any)? later( version)?)?"),
     ("gpl-1.0", "gnu", "gnu general public licen[cs]e (version 1|v1)( 0)?"),
@@ -46,7 +46,8 @@ NAMES = [
     ("apache-1.1", "apache", "apache (software )?licen[cs]e (version )?1 1"),
     ("apache-2.0", "apache", "apache 2 0"),
     ("apache", "apache", "apache licen[cs]e"),
-    ("mit", "mit", "(mit|expat) licen[cs]e"),
+    ("mit", "mit", "mit licen[cs]e"),
+    ("mit", "expat", "expat licen[cs]e"),
     ("mit", "x11", "(mit )?x11 licen[cs]e"),
     ("isc", "isc", "isc licen[cs]e"),
     ("bsd-2-clause", "bsd", "(2 clause bsd|bsd 2 clause|simplified bsd|freebsd)( licen[cs]e)?"),
@@ -58,7 +59,8 @@ NAMES = [
     ("mpl-1.1", "mozilla", "mozilla public licen[cs]e (version |v )?1 [01]"),
     ("mpl-2.0", "mpl", "mpl 2 0"),
     ("epl-2.0", "eclipse", "eclipse public licen[cs]e( (version |v )?[12]( 0)?)?"),
-    ("cddl", "cddl", "(common development and distribution licen[cs]e( cddl)?|cddl)( (version )?1 [01])?"),
+    ("cddl", "common development", "common development and distribution licen[cs]e( cddl)?( (version )?1 [01])?"),
+    ("cddl", "cddl", "cddl( (version )?1 [01])?"),
     ("eupl", "european union", "european union public licen[cs]e( (version |v )?1 [012])?"),
     ("artistic-2.0", "artistic", "artistic licen[cs]e( (version )?[12]( 0)?)?"),
     ("boost", "boost", "boost software licen[cs]e( (version )?1 0)?"),
@@ -66,7 +68,8 @@ NAMES = [
     ("unlicense", "unlicense", "(the )?unlicense"),
     ("wtfpl", "wtfpl", "wtfpl( (version )?2)?"),
     ("openssl", "openssl", "openssl licen[cs]e"),
-    ("psf", "python", "(python software foundation|psf) licen[cs]e( (version )?2)?"),
+    ("psf", "python", "python software foundation licen[cs]e( (version )?2)?"),
+    ("psf", "psf", "psf licen[cs]e( (version )?2)?"),
     ("ofl-1.1", "font", "(sil )?open font licen[cs]e( (version )?1 [01])?"),
     ("odbl", "database", "(odc )?open database licen[cs]e( (version |v )?1 0)?"),
     ("cc0-1.0", "cc0", "(creative commons )?cc0( 1 0( universal)?)?"),
@@ -76,7 +79,7 @@ NAMES = [
     ("cc-by-sa", "sa", "(creative commons )?cc by sa( [1234] [05])?"),
     ("cc-by-nd", "nd", "(creative commons )?cc by nd( [1234] [05])?"),
     ("cc-by", "cc by", "(creative commons )?cc by( [1234] [05])?"),
-    ("cc-by-nc", "noncommercial", "creative commons attribution non ?commercial( [1234] [05])?( international)?"),
+    ("cc-by-nc", "commercial", "creative commons attribution non ?commercial( [1234] [05])?( international)?"),
     ("cc-by-sa", "alike", "creative commons attribution share ?alike( [1234] [05])?( international)?"),
     ("cc-by", "attribution", "creative commons attribution( [1234] [05])?( international)?"),
     ("public-domain", "public domain", "(released|dedicated|placed) (in|in to|into|to) the public domain"),

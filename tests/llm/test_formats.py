@@ -89,3 +89,45 @@ def test_longer_detections_suppress_those_inside(spark):
         1: "apache,apache-2.0", 2: "mpl-2.0", 3: "lgpl,mit", 4: "cc-by,cc-by-nc-sa", 5: "", 6: "bsd-3-clause,proprietary",
     }
     assert rows[2].score == 1.0 and rows[5].score == 0.0 and rows[1].score == 0.95
+
+
+def matched_texts(pattern: str) -> list[str]:
+    """Texts that ``pattern`` matches, with every alternative and with each optional part left out and put in."""
+
+    def texts(items) -> list[str]:
+        out = [""]
+        for kind, value in items:
+            name = str(kind)
+            if name == "LITERAL":
+                parts = [chr(value)]
+            elif name == "IN":
+                parts = [chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])]
+            elif name == "BRANCH":
+                parts = [t for branch in value[1] for t in texts(branch)]
+            elif name == "SUBPATTERN":
+                parts = texts(value[-1])
+            elif name == "MAX_REPEAT":
+                least, _, inner = value
+                parts = [t * n for n in {least, max(least, 1)} for t in texts(inner)]
+            else:
+                parts = [""]  # a look at the neighbouring words
+            out = [a + b for a in out for b in dict.fromkeys(parts)]
+        return out
+
+    return texts(re._parser.parse(pattern))
+
+
+def test_licence_keywords_stand_in_every_matched_text():
+    patterns = {(r["keyword"], r["pattern"]) for r in license_scan.signature_rules()}
+    for keyword, pattern in patterns:
+        for text in matched_texts(pattern):
+            assert keyword in text and any(mark in text for mark in license_scan.MARKS), (keyword, text)
+
+
+def test_licence_names_without_their_short_form(spark):
+    texts = {
+        "cc-by-nc": "Creative Commons Attribution-Non-Commercial", "cddl": "Common Development and Distribution License",
+        "psf": "PSF license", "mit": "Expat license",
+    }
+    rows = license_scan.scan_licenses(documents(spark, dict(enumerate(texts.values())), odd=False)).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts))
