@@ -1,9 +1,10 @@
 """Detecting licence notices with ordered signature rules.
 
 A rule is a licence name combined with a phrase in which names are used, such
-as "licensed under the NAME". Names are given as patterns over normalised
-text: lower case, words separated by single blanks. A text is tested for a
-name's keyword first, and only then for its rules. Overlapping detections are
+as "licensed under the NAME", an SPDX identifier, a short name after words of
+licensing, or a sentence of a licence's own text. All are patterns over
+normalised text: lower case, words separated by single blanks. A text is tested
+for a rule's keyword first, and only then for the rule. Overlapping detections are
 resolved: one that lies within another is dropped, and of equal ones the
 earlier rule wins.
 
@@ -95,19 +96,100 @@ USES = [
     (0.6, "{}"),
 ]
 
+SPDX_IDS = [
+    # label, identifier in normalised text
+    ("gpl-1.0", "gpl 1 0( only| or later)?"),
+    ("gpl-2.0", "gpl 2 0( only| or later)?"),
+    ("gpl-3.0", "gpl 3 0( only| or later)?"),
+    ("lgpl-2.0", "lgpl 2 0( only| or later)?"),
+    ("lgpl", "lgpl (2 1|3 0)( only| or later)?"),
+    ("agpl-3.0", "agpl 3 0( only| or later)?"),
+    ("gfdl", "gfdl 1 [123]( only| or later)?"),
+    ("apache-2.0", "apache 2 0"),
+    ("apache-1.1", "apache 1 1"),
+    ("mit", "(mit|x11)"),
+    ("mit-0", "mit 0"),
+    ("isc", "isc"),
+    ("0bsd", "0bsd"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-4-clause", "bsd 4 clause"),
+    ("mpl-1.1", "mpl 1 [01]"),
+    ("mpl-2.0", "mpl 2 0"),
+    ("epl-1.0", "epl 1 0"),
+    ("epl-2.0", "epl 2 0"),
+    ("cddl", "cddl 1 [01]"),
+    ("eupl", "eupl 1 [012]"),
+    ("artistic-2.0", "artistic 2 0"),
+    ("boost", "bsl 1 0"),
+    ("zlib", "zlib"),
+    ("unlicense", "unlicense"),
+    ("wtfpl", "wtfpl"),
+    ("openssl", "openssl"),
+    ("psf", "(psf|python) 2 0"),
+    ("ofl-1.1", "ofl 1 1"),
+    ("odbl", "odbl 1 0"),
+    ("cc0-1.0", "cc0 1 0"),
+    ("cc-by-nc-nd", "cc by nc nd [1234] [05]"),
+    ("cc-by-nc-sa", "cc by nc sa [1234] [05]"),
+    ("cc-by-nc", "cc by nc [1234] [05]"),
+    ("cc-by-sa", "cc by sa [1234] [05]"),
+    ("cc-by-nd", "cc by nd [1234] [05]"),
+    ("cc-by", "cc by [1234] [05]"),
+]
+SPDX_PLACES = ["spdx licen[cs]e identifier {}", "(?<=spdx licen[cs]e identifier [a-z0-9 ]{{1,60}} (or|and) ){}"]
+"""An identifier stands alone or follows others in an expression such as "MIT OR Apache-2.0"."""
+
+SHORT_NAMES = [
+    # label, keyword, short name, which tells a licence only after words of licensing
+    ("gpl-3.0", "gpl", "(gnu )?gpl ?(v|version )?3( 0)?"),
+    ("gpl-2.0", "gpl", "(gnu )?gpl ?(v|version )?2( 0)?"),
+    ("gpl", "gpl", "(gnu )?gpl"),
+    ("lgpl", "lgpl", "gnu lgpl"),
+    ("agpl-3.0", "agpl", "gnu agpl"),
+    ("mit", "mit", "mit(?! press)"),
+    ("mit", "expat", "expat"),
+    ("isc", "isc", "isc"),
+    ("bsd", "bsd", "bsd"),
+    ("apache", "apache", "apache"),
+    ("mpl", "mpl", "mpl"),
+    ("epl", "epl", "epl"),
+    ("eupl", "eupl", "eupl"),
+    ("zlib", "zlib", "zlib"),
+]
+LICENSING = "(licen[cs]ed|released|distributed|published|available|provided) under( the)?( terms of( the)?)? {}"
+
+SENTENCES = [
+    # label, keyword, sentence of the licence's text
+    ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission to use", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "permission to use", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted(?! provided)"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "endorse or promote", "names of (its|the) contributors may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("zlib", "held liable for any damages", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", "waived all copyright", "waived all copyright and related or neighbou?ring rights"),
+]
+
 MARKS = [
     "licens", "licenc", "gpl", "cc0", "cc by", "creative commons", "spdx", "bsd", "public domain", "all rights",
-    "wtfpl", "cddl", "mpl", "apache",
+    "wtfpl", "cddl", "mpl", "apache", "released under", "distributed under", "published under", "available under", "provided under",
+    *dict.fromkeys(keyword for _, keyword, _ in SENTENCES),
 ]
 """One of these stands in every text that any rule or phrase can match."""
 
 
 def signature_rules() -> list[dict]:
     """All rules in order, the most telling use of a name first."""
+    found = [(label, keyword, sure, use.format(f"(?:{name})")) for sure, use in USES for label, keyword, name in NAMES]
+    found += [(label, "spdx", 1.0, place.format(f"(?:{name})")) for place in SPDX_PLACES for label, name in SPDX_IDS]
+    found += [(label, keyword, 0.9, LICENSING.format(f"(?:{name})")) for label, keyword, name in SHORT_NAMES]
+    found += [(label, keyword, 0.95, sentence) for label, keyword, sentence in SENTENCES]
     return [
-        {"rule": rank * len(NAMES) + i, "label": label, "keyword": keyword, "confidence": sure, "pattern": use.format(f"(?:{name})")}
-        for rank, (sure, use) in enumerate(USES)
-        for i, (label, keyword, name) in enumerate(NAMES)
+        {"rule": i, "label": label, "keyword": keyword, "confidence": sure, "pattern": pattern}
+        for i, (label, keyword, sure, pattern) in enumerate(found)
     ]
 
 

@@ -120,6 +120,8 @@ def matched_texts(pattern: str) -> list[str]:
 def test_licence_keywords_stand_in_every_matched_text():
     patterns = {(r["keyword"], r["pattern"]) for r in license_scan.signature_rules()}
     for keyword, pattern in patterns:
+        if pattern.startswith("(?<="):
+            continue  # identifiers after others, whose keyword stands before the match
         for text in matched_texts(pattern):
             assert keyword in text and any(mark in text for mark in license_scan.MARKS), (keyword, text)
 
@@ -131,3 +133,17 @@ def test_licence_names_without_their_short_form(spark):
     }
     rows = license_scan.scan_licenses(documents(spark, dict(enumerate(texts.values())), odd=False)).collect()
     assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts))
+
+
+def test_identifiers_short_names_and_licence_texts(spark):
+    texts = [
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)", "apache-2.0,mit"),
+        ("It is released under the GPL.", "gpl"),
+        ("Published under the MIT Press imprint.", ""),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", "isc"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "bsd"),
+    ]
+    rows = license_scan.scan_licenses(documents(spark, {i: t for i, (t, _) in enumerate(texts)}, odd=False)).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: labels for i, (_, labels) in enumerate(texts)}
