@@ -8,12 +8,15 @@ from sellerlens.llm import (
     decontamination,
     license_scan,
     line_dedup,
+    merkle,
     mixing,
     passage_dedup,
     quality_classifier,
     quality_rules,
     sharding,
     simhash,
+    similarity_join,
+    token_alignment,
     warc,
 )
 from sellerlens.llm.tables import read_corpus
@@ -71,3 +74,18 @@ def run_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_corpus(spark, tables_dir, "documents"))
+
+
+def run_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.link_strength(read_corpus(spark, tables_dir, "documents"))
+
+
+def run_manifest_drill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, tried on changed texts."""
+    return merkle.tamper_drill(read_corpus(spark, tables_dir, "documents"))
+
+
+def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return similarity_join.similar_groups(read_corpus(spark, tables_dir, "documents"), words=3, percent=90)
