@@ -10,7 +10,7 @@ from sellerlens.operators import panel as ops
 from sellerlens.session import fresh_location
 from sellerlens.sources.publish import publish_table
 from sellerlens.sources.tables import read_table
-from sellerlens.sources.upsert import key_range, read_current, table_exists, upsert_latest
+from sellerlens.sources.upsert import key_range, read_current, table_exists, table_state, upsert_latest
 
 # The order state table is partitioned by ranges of 2**24 order ids: about
 # sixteen million orders, one sorted Parquet file of a few hundred megabytes,
@@ -110,7 +110,6 @@ def run_seller_month_panel(spark: SparkSession, tables_dir: str, table: str = "s
     return published.select(*schemas.PANEL_FROM_ORDERS.fieldNames())
 
 
-
 def run_panel_vs_orders_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seller and month, the reported panel beside the panel rolled up from orders."""
     return ops.panel_reconciliation(
@@ -120,24 +119,38 @@ def run_panel_vs_orders_reconciliation(spark: SparkSession, tables_dir: str) ->
         read_table(spark, tables_dir, "sellers"),
     )
 
+
 def apply_panel_loads(spark: SparkSession, panel_rows: DataFrame, table_path: str, batch_months: int = 6) -> None:
     """Upsert the panel rows that the table doesn't hold yet, in ``loaded_at`` order.
 
     A row is pending when the table has no row for its seller and month, or an
     older one. So a stopped run resumes where it left off, a repeated one
     changes nothing, and a row that turns up late is merged however old its
-    ``loaded_at`` is.
+    ``loaded_at`` is. Pending rows are written once, before the batches read
+    them. The table's state notes the last ``loaded_at`` applied
+    (see :func:`last_load_applied`).
     """
     keys = ["seller_id", "month"]
     pending = panel_rows
     if table_exists(spark, table_path):
         applied = read_current(spark, table_path).select(*keys, F.col("loaded_at").alias("applied_at"))
         newer = F.col("applied_at").isNull() | (F.col("loaded_at") > F.col("applied_at"))
-        pending = panel_rows.join(applied, keys, "left").filter(newer).select(*panel_rows.columns)
+        waiting = fresh_location(spark, "pending_panel_rows")
+        panel_rows.join(applied, keys, "left").filter(newer).select(*panel_rows.columns).write.parquet(waiting)
+        pending = spark.read.schema(panel_rows.schema).parquet(waiting)
+    last = last_load_applied(spark, table_path)
     for lo, hi in arrival_windows(pending, "loaded_at", batch_months):
         day = F.to_date("loaded_at")
         batch = pending.filter((day >= F.lit(lo)) & (day < F.lit(hi)))
-        upsert_latest(spark, table_path, batch, keys, "loaded_at", "month")
+        newest = batch.agg(F.max("loaded_at").cast("string")).first()[0]
+        last = max(filter(None, (last, newest)), default=None)
+        upsert_latest(spark, table_path, batch, keys, "loaded_at", "month", mark=last)
+
+
+def last_load_applied(spark: SparkSession, table_path: str) -> str | None:
+    """The greatest ``loaded_at`` merged into the table so far, as text."""
+    state = table_state(spark, table_path)
+    return state.mark if state else None
 
 
 def run_panel_upsert_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sellerlens import schemas
 from sellerlens.operators.kpis import active_sellers_by_month
-from sellerlens.sources.upsert import read_current, upsert_latest
+from sellerlens.sources.upsert import next_number, read_current, upsert_latest
 
 
 def start_active_sellers_by_month(
@@ -35,7 +35,8 @@ def start_active_sellers_by_month(
         months = [r["month"] for r in batch.select("month").distinct().collect()]
         if months:
             counts = active_sellers_by_month(read_current(session, f"{table_path}/panel", months))
-            rows = counts.withColumn("_version", F.lit(batch_id))
+            # Micro-batches are numbered anew with each checkpoint, the table's own states are not.
+            rows = counts.withColumn("_version", F.lit(next_number(session, f"{table_path}/months")))
             upsert_latest(session, f"{table_path}/months", rows, ["month"], "_version", "month")
         batch.unpersist()
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlens import schemas
 from sellerlens.operators.panel import rollup_orders
 from sellerlens.plans.panel import ORDER_ID_RANGE_BITS, read_orders_table, upsert_orders
-from sellerlens.sources.upsert import read_current, upsert_latest
+from sellerlens.sources.upsert import next_number, read_current, upsert_latest
 
 
 def order_stream(
@@ -44,7 +44,9 @@ def start_order_state(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         upsert_orders(batch.sparkSession, table_path, batch, range_bits)
+        batch.unpersist()
 
     return (
         order_stream(spark, source, max_files_per_trigger, file_glob)
@@ -99,7 +101,8 @@ def start_seller_month_panel(
             "left_semi",
         )
         ads = ad_spend.filter(in_months(F.col("spend_date"), months, "date"))
-        rows = rollup_orders(affected, ads, sellers).withColumn("_version", F.lit(batch_id))
+        # Micro-batches are numbered anew with each checkpoint, the table's own states are not.
+        rows = rollup_orders(affected, ads, sellers).withColumn("_version", F.lit(next_number(session, panel_path)))
         upsert_latest(session, panel_path, rows, ["seller_id", "month"], "_version", "month")
         batch.unpersist()
 

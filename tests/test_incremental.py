@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sellerlens import schemas
 from sellerlens.operators import kpis, panel
-from sellerlens.plans.panel import apply_panel_loads, read_orders_table, upsert_orders
+from sellerlens.plans.panel import apply_panel_loads, last_load_applied, read_orders_table, upsert_orders
 from sellerlens.sources import csv_io
 from sellerlens.sources.tables import read_table
 from sellerlens.sources.upsert import read_current, upsert_latest
@@ -105,6 +105,7 @@ def test_panel_loads_resume_and_ignore_boundaries(spark, odd):
     apply_panel_loads(spark, rows, f"{work}/a", batch_months=3)
     apply_panel_loads(spark, rows, f"{work}/a", batch_months=3)
     apply_panel_loads(spark, rows, f"{work}/b", batch_months=12)
+    assert last_load_applied(spark, f"{work}/a") == rows.agg(F.max("loaded_at").cast("string")).first()[0]
     cols = panel.PANEL_COLUMNS
     a = read_current(spark, f"{work}/a").select(*cols)
     b = read_current(spark, f"{work}/b").select(*cols)
@@ -141,8 +142,43 @@ def test_a_stop_in_mid_write_leaves_the_table_unchanged(spark, monkeypatch):
     assert sorted(map(tuple, read_current(spark, table).select("k", "v", "part").collect())) == before
     upsert_latest(spark, table, frame((1, 2, 0)), ["k"], "v", "part")
     assert sorted(map(tuple, read_current(spark, table).select("k", "v", "part").collect())) == [(1, 2, 0), (2, 1, 0), (3, 1, 1)]
-    plan = read_current(spark, table, [1])._jdf.queryExecution().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*part#", plan)
+    assert [re.search(r"part=\d", f)[0] for f in read_current(spark, table, [1]).inputFiles()] == ["part=1"]
+
+
+def test_a_batch_reads_only_current_folders(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    for v in range(4):
+        upsert_latest(spark, table, spark.createDataFrame([(1, v, v % 2), (2, v, 7)], "k int, v int, part int"), ["k"], "v", "part")
+    files = read_current(spark, table).inputFiles()
+    assert len(files) == len(set(re.search(r"part=\d", f)[0] for f in files)) == 3
+    assert {tuple(r) for r in read_current(spark, table, [7], entry=1).select("k", "v").collect()} == {(2, 1)}
+    assert read_current(spark, table, [99]).count() == 0
+    with pytest.raises(ValueError, match="no table"):
+        read_current(spark, table + "-missing")
+
+
+def test_streams_go_on_with_a_new_checkpoint(spark):
+    """A lost checkpoint numbers micro-batches from zero again; the tables must still follow."""
+    work = tempfile.mkdtemp(prefix="new-checkpoint-")
+    month, loaded = dt.date(2025, 1, 1), dt.datetime(2025, 2, 3)
+
+    def deliver(seller):
+        row = (seller, month, 0, 1, Decimal(5), 0, None, True, loaded)
+        spark.createDataFrame([row], schemas.MONTHLY_METRICS).write.mode("append").parquet(f"{work}/panel")
+        order = (len(seller), seller, dt.datetime(2025, 1, 5), Decimal(5), 1, "completed", "UK", dt.datetime(2025, 1, 6))
+        spark.createDataFrame([order], schemas.SELLER_ORDERS).write.mode("append").parquet(f"{work}/orders")
+
+    ads = spark.createDataFrame([], schemas.AD_SPEND)
+    sellers = spark.createDataFrame([(s, None, month, None, None, None, "Plus", None) for s in ("s", "ss", "sss")], schemas.SELLERS)
+    for run, seller in enumerate(("s", "ss", "sss")):
+        deliver(seller)
+        ckpt = f"{work}/ckpt-{max(run, 1)}"
+        active_sellers.start_active_sellers_by_month(spark, f"{work}/panel", f"{work}/t", ckpt + "a").awaitTermination()
+        order_state.start_seller_month_panel(
+            spark, f"{work}/orders", ads, sellers, f"{work}/o", f"{work}/p", ckpt + "b", range_bits=12
+        ).awaitTermination()
+        assert active_sellers.read_active_sellers_table(spark, f"{work}/t").first().active_sellers == run + 1
+        assert order_state.read_panel_table(spark, f"{work}/p").count() == run + 1
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
