@@ -9,6 +9,8 @@ than its raw orders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -216,3 +218,18 @@ def panel_reconciliation(
         (F.col("feed_gmv") - F.col("reported_gmv")).cast("decimal(18,2)").alias("gmv_diff"),
         (F.col("feed_returns") - F.col("reported_returns")).alias("returns_diff"),
     )
+
+
+def panel_changes(old: DataFrame, new: DataFrame, figures: Sequence[str] = ("orders", "gmv", "returns")) -> DataFrame:
+    """Rows by which two versions of a seller-month panel differ, with the figures of both.
+
+    ``change`` is 'insert', 'delete' or 'update'. Applied to ``old``, the
+    changes give ``new``. Both versions have one row per seller and month.
+    """
+    keys = ["seller_id", "month"]
+    before = old.select(*keys, F.struct(*figures).alias("old"))
+    after = new.select(*keys, F.struct(*figures).alias("new"))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return before.join(after, keys, "full").filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *keys, change.alias("change"), *[F.col(f"{v}.{c}").alias(f"{v}_{c}") for c in figures for v in ("old", "new")]
+    )

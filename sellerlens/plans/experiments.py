@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sellerlens.operators import bootstrap
 from sellerlens.operators import experiment as ex
 from sellerlens.plans.defaults import AS_OF
 from sellerlens.sources.tables import read_table
@@ -23,6 +24,11 @@ def run_ab_mean_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.ab_mean_lift(_ab(spark, tables_dir))
 
 
+def run_gmv_bootstrap_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GMV lift with an interval that assumes no distribution."""
+    return bootstrap.gmv_bootstrap_interval(_ab(spark, tables_dir))
+
+
 def run_ab_welch_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch t-test of 90-day GMV."""
     return ex.ab_welch_test(_ab(spark, tables_dir))

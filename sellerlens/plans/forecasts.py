@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import forecast
+from sellerlens.operators import forecast, level_shifts, reconciliation
 from sellerlens.plans.defaults import AS_OF
 from sellerlens.sources.tables import read_table
 
@@ -86,6 +86,18 @@ p AS (SELECT DISTINCT * FROM monthly_metrics
     return base + " " + " UNION ALL ".join(parts)
 
 
+def run_reconciled_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts for the total, categories, countries and their pairs that add up."""
+    panel, sellers = read_table(spark, tables_dir, "monthly_metrics"), read_table(spark, tables_dir, "sellers")
+    return reconciliation.reconciled_forecasts(panel, sellers, AS_OF)
+
+
+def run_gmv_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a category's GMV per active seller moved to a new level."""
+    panel, sellers = read_table(spark, tables_dir, "monthly_metrics"), read_table(spark, tables_dir, "sellers")
+    return level_shifts.gmv_level_shifts(panel, sellers, AS_OF)
+
+
 MONTHLY_GMV_SQL = monthly_gmv_sql()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerlens import schemas
 from sellerlens.operators import panel as ops
+from sellerlens.plans.defaults import AS_OF
 from sellerlens.session import fresh_location
 from sellerlens.sources.publish import publish_table
 from sellerlens.sources.tables import read_table
@@ -110,6 +111,20 @@ def run_seller_month_panel(spark: SparkSession, tables_dir: str, table: str = "s
     return published.select(*schemas.PANEL_FROM_ORDERS.fieldNames())
 
 
+def run_panel_changes(spark: SparkSession, tables_dir: str, published: str = AS_OF) -> DataFrame:
+    """What changed between the panel as of ``published`` and the panel from all orders that arrived since.
+
+    Both versions are written side by side, so the published one stays readable.
+    """
+    orders, sellers = read_table(spark, tables_dir, "seller_orders"), read_table(spark, tables_dir, "sellers")
+    no_ads = spark.createDataFrame([], schemas.AD_SPEND)
+    place = fresh_location(spark, "panel_versions")
+    versions = {"old": orders.filter(F.col("ingested_at") < F.lit(published).cast("timestamp_ntz")), "new": orders}
+    for name, feed in versions.items():
+        ops.seller_month_panel(feed, no_ads, sellers).hint("rebalance", "month").write.partitionBy("month").parquet(f"{place}/{name}")
+    return ops.panel_changes(*[spark.read.parquet(f"{place}/{name}") for name in versions])
+
+
 def run_panel_vs_orders_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seller and month, the reported panel beside the panel rolled up from orders."""
     return ops.panel_reconciliation(
@@ -218,3 +233,18 @@ SELECT seller_id, month, tenure_months, orders, gmv, returns, ads_spend, active,
 FROM (SELECT *, row_number() OVER (PARTITION BY seller_id, month ORDER BY loaded_at DESC) AS rn
       FROM monthly_metrics) WHERE rn = 1
 """
+
+_PANEL_AS_OF_SQL = SELLER_MONTH_PANEL_SQL.replace(
+    "FROM (SELECT DISTINCT * FROM seller_orders)",
+    f"FROM (SELECT DISTINCT * FROM seller_orders WHERE ingested_at < TIMESTAMP '{AS_OF}')",
+)
+
+PANEL_CHANGES_SQL = f"""
+WITH o AS ({_PANEL_AS_OF_SQL}), n AS ({SELLER_MONTH_PANEL_SQL})
+SELECT coalesce(o.seller_id, n.seller_id) AS seller_id, coalesce(o.month, n.month) AS month,
+       CASE WHEN o.seller_id IS NULL THEN 'insert' WHEN n.seller_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       o.orders AS old_orders, n.orders AS new_orders, o.gmv AS old_gmv, n.gmv AS new_gmv,
+       o.returns AS old_returns, n.returns AS new_returns
+FROM o FULL JOIN n ON o.seller_id = n.seller_id AND o.month = n.month
+WHERE o.orders IS DISTINCT FROM n.orders OR o.gmv IS DISTINCT FROM n.gmv OR o.returns IS DISTINCT FROM n.returns
+"""

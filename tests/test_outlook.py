@@ -58,6 +58,7 @@ def test_driver_forecast_against_least_squares(spark):
     gmv = [float(x) for x in 80 * np.array(sellers) + rng.normal(0, 300, 20)]
     rows = [("shop", month(i), gmv[i], sellers[i]) for i in range(20)]
     rows += [("constant", month(i), gmv[i], 7) for i in range(20)] + [("short", month(i), gmv[i], sellers[i]) for i in range(11)]
+    rows += [("new", month(19), 5.0, 1), ("two months", month(5), 5.0, 1), ("two months", month(11), 5.0, 1)]
     activity = spark.createDataFrame(rows, "series string, month date, gmv double, active_sellers bigint")
     got = forecast.gmv_driver_forecast(activity, 0.5, 0.3).orderBy("month").collect()
     assert {r.series for r in got} == {"shop"}
