@@ -44,7 +44,7 @@ def seed_hashes(hashes: np.ndarray, m: int) -> np.ndarray:
 class SeedIndex:
     """Seed hashes of a bounded block of benchmark items, with the items' words to verify hits."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int | None], texts: list[str]):
         words = split_words(pa.array(texts, pa.string()), PUNCTUATION)
         self.ids, self.items = ids, [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
         self.tables = []
@@ -111,11 +111,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> Column:
     shorter item. Words are runs of ASCII letters, digits and non-ASCII
     characters, compared without ASCII case. Null and empty texts contain
     nothing. Items too short for the shortest mask (8 words) can't be told
-    from chance and match nothing. The benchmark is broadcast in blocks of
+    from chance and match nothing. Items without an id are found too, with a
+    null ``item_id``. A very long text takes about fifty times its size in one
+    task's memory, and longer if it repeats few words. The benchmark is broadcast in blocks of
     bounded size, each looked up in all documents.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null")
+    items = benchmark.select("item_id", "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     found = []

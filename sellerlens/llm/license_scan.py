@@ -83,6 +83,46 @@ NAMES = [
     ("cc-by-nc", "commercial", "creative commons attribution non ?commercial( [1234] [05])?( international)?"),
     ("cc-by-sa", "alike", "creative commons attribution share ?alike( [1234] [05])?( international)?"),
     ("cc-by", "attribution", "creative commons attribution( [1234] [05])?( international)?"),
+    ("ms-pl", "microsoft public", "microsoft public licen[cs]e"),
+    ("ms-rl", "microsoft reciprocal", "microsoft reciprocal licen[cs]e"),
+    ("ncsa", "ncsa", "((university of )?illinois )?ncsa( open source)? licen[cs]e"),
+    ("php", "php", "php licen[cs]e( (version |v )?3( 0[01]?)?)?"),
+    ("ruby", "ruby", "ruby licen[cs]e"),
+    ("perl", "same terms as perl", "same terms as perl( itself)?"),
+    ("postgresql", "postgresql", "postgresql licen[cs]e"),
+    ("w3c", "w3c", "w3c (software|document)( and document| notice and)? licen[cs]e"),
+    ("cecill", "cecill", "cecill( [bc])?( (version |v )?[12]( [01])?)?( licen[cs]e)?"),
+    ("afl-3.0", "academic free", "academic free licen[cs]e( (version |v )?[123]( [01])?)?"),
+    ("osl-3.0", "open software", "open software licen[cs]e( (version |v )?[123]( [01])?)?"),
+    ("ecl-2.0", "educational community", "educational community licen[cs]e( (version |v )?[12]( 0)?)?"),
+    ("cpal", "common public attribution", "common public attribution licen[cs]e( (version |v )?1( 0)?)?"),
+    ("cpl", "common public", "common public licen[cs]e( (version |v )?1( 0)?)?"),
+    ("ipl", "ibm public", "ibm public licen[cs]e( (version |v )?1( 0)?)?"),
+    ("apsl", "apple public", "apple public source licen[cs]e( (version |v )?[12]( [012])?)?"),
+    ("qpl", "q public", "q public licen[cs]e( (version |v )?1( 0)?)?"),
+    ("sleepycat", "sleepycat", "sleepycat licen[cs]e"),
+    ("busl-1.1", "business source", "business source licen[cs]e( (version |v )?1( 1)?)?"),
+    ("sspl", "server side public", "server side public licen[cs]e( (version |v )?1)?"),
+    ("elastic-2.0", "elastic", "elastic licen[cs]e( (version |v )?2( 0)?)?"),
+    ("polyform", "polyform", "polyform (noncommercial|small business|shield|strict|free trial)( licen[cs]e)?( 1 0 0)?"),
+    ("libpng", "libpng", "libpng licen[cs]e( (version |v )?2( 0)?)?"),
+    ("ijg", "independent jpeg", "independent jpeg group licen[cs]e"),
+    ("ftl", "freetype", "freetype (project )?licen[cs]e"),
+    ("unicode", "unicode", "unicode( data files and software)? licen[cs]e"),
+    ("vim", "vim", "vim licen[cs]e"),
+    ("curl", "curl", "curl licen[cs]e"),
+    ("beerware", "beer", "beer ?ware licen[cs]e"),
+    ("json", "json", "json licen[cs]e"),
+    ("upl", "universal permissive", "universal permissive licen[cs]e( (version |v )?1( 0)?)?"),
+    ("lppl", "latex project", "latex project public licen[cs]e( (version |v )?1( [0-3][abc]?)?)?"),
+    ("mulan-2.0", "mulan", "mulan (permissive software licen[cs]e|psl)( (version |v )?[12]( 0)?)?"),
+    ("odc-by", "odc", "(odc attribution|odc by)( licen[cs]e)?( 1 0)?"),
+    ("pddl", "public domain dedication", "(odc )?public domain dedication and licen[cs]e( 1 0)?"),
+    ("ogl-uk", "open government", "open government licen[cs]e( (version |v )?[123]( 0)?)?"),
+    ("cdla-permissive", "community data", "community data licen[cs]e agreement permissive( (version )?[12]( 0)?)?"),
+    ("cdla-sharing", "community data", "community data licen[cs]e agreement sharing( (version )?1( 0)?)?"),
+    ("openrail", "rail", "(creativeml |bigscience |bigcode )?open ?rail( m)?( licen[cs]e)?"),
+    ("llama", "llama", "llama ([234]( [123])? )?community licen[cs]e( agreement)?"),
     ("public-domain", "public domain", "(released|dedicated|placed) (in|in to|into|to) the public domain"),
     ("proprietary", "all rights", "all rights reserved"),
 ]
@@ -136,9 +176,51 @@ SPDX_IDS = [
     ("cc-by-sa", "cc by sa [1234] [05]"),
     ("cc-by-nd", "cc by nd [1234] [05]"),
     ("cc-by", "cc by [1234] [05]"),
+    ("ms-pl", "ms pl"),
+    ("ms-rl", "ms rl"),
+    ("ncsa", "ncsa"),
+    ("php", "php 3 0[01]?"),
+    ("ruby", "ruby"),
+    ("perl", "artistic 1 0 perl"),
+    ("postgresql", "postgresql"),
+    ("w3c", "w3c( [0-9]{8})?"),
+    ("cecill", "cecill( [bc])?( [12] [01])?"),
+    ("afl-3.0", "afl 3 0"),
+    ("osl-3.0", "osl 3 0"),
+    ("ecl-2.0", "ecl 2 0"),
+    ("cpal", "cpal 1 0"),
+    ("cpl", "cpl 1 0"),
+    ("ipl", "ipl 1 0"),
+    ("apsl", "apsl [12] [012]"),
+    ("qpl", "qpl 1 0"),
+    ("sleepycat", "sleepycat"),
+    ("busl-1.1", "busl 1 1"),
+    ("sspl", "sspl 1 0"),
+    ("elastic-2.0", "elastic 2 0"),
+    ("polyform", "polyform (noncommercial|small business) 1 0 0"),
+    ("libpng", "libpng( 2 0)?"),
+    ("ijg", "ijg"),
+    ("ftl", "ftl"),
+    ("unicode", "unicode (3 0|dfs 201[56]|tou)"),
+    ("vim", "vim"),
+    ("curl", "curl"),
+    ("beerware", "beerware"),
+    ("json", "json"),
+    ("upl", "upl 1 0"),
+    ("lppl", "lppl 1 [0-3][abc]?"),
+    ("mulan-2.0", "mulanpsl 2 0"),
+    ("odc-by", "odc by 1 0"),
+    ("pddl", "pddl 1 0"),
+    ("ogl-uk", "ogl uk [123] 0"),
+    ("cdla-permissive", "cdla permissive [12] 0"),
+    ("cdla-sharing", "cdla sharing 1 0"),
 ]
-SPDX_PLACES = ["spdx licen[cs]e identifier {}", "(?<=spdx licen[cs]e identifier [a-z0-9 ]{{1,60}} (or|and) ){}"]
-"""An identifier stands alone or follows others in an expression such as "MIT OR Apache-2.0"."""
+SPDX_TAG = r"(?i)spdx[- ]licen[cs]e[- ]identifier:?([^\r\n]*)"
+SPDX_FIRST, SPDX_OTHER = "spdx licen[cs]e identifier {}", " (?:or|and) {}(?! [0-9])(?= )"
+"""An identifier stands alone or follows others on its line, as in "MIT OR Apache-2.0"."""
+
+PROJECTS = "airflow|ant|arrow|avro|beam|cassandra|commons|flink|hadoop|hbase|hive|http|httpd|iceberg|kafka|lucene|maven|nifi|orc|parquet|pulsar|server|software foundation|solr|spark|tomcat|web server|zookeeper"
+"""What "apache" names other than a licence."""
 
 SHORT_NAMES = [
     # label, keyword, short name, which tells a licence only after words of licensing
@@ -151,13 +233,19 @@ SHORT_NAMES = [
     ("mit", "expat", "expat"),
     ("isc", "isc", "isc"),
     ("bsd", "bsd", "bsd"),
-    ("apache", "apache", "apache"),
+    ("apache", "apache", f"apache(?! ({PROJECTS}) )"),
     ("mpl", "mpl", "mpl"),
     ("epl", "epl", "epl"),
     ("eupl", "eupl", "eupl"),
     ("zlib", "zlib", "zlib"),
 ]
-LICENSING = "(licen[cs]ed|released|distributed|published|available|provided) under( the)?( terms of( the)?)? {}"
+LICENSINGS = [
+    "(licen[cs]ed|released|distributed|published|available|provided) under( the)?( terms of( the)?)? {}",
+    "(under|accept|to)( the)? (terms|conditions)( and conditions)? of( the)? {}",
+    "(?<! (a|any|driving|driver s|no) )licen[cs]e( is| type| name| id)? {}(?! licen[cs]e)",
+    "(covered|governed) by( the)? {}",
+]
+"""Sentences and metadata lines, such as "License: MIT", in which short names stand."""
 
 SENTENCES = [
     # label, keyword, sentence of the licence's text
@@ -170,12 +258,31 @@ SENTENCES = [
     ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
     ("zlib", "held liable for any damages", "in no event will the authors be held liable for any damages arising from the use of this software"),
     ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "you may not use this file", "you may not use this file except in compliance with the licen[cs]e"),
+    ("apache-2.0", "perpetual worldwide", "perpetual worldwide non exclusive no charge royalty free irrevocable copyright licen[cs]e to reproduce"),
+    ("gpl", "redistribute it and or modify", "you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e"),
+    ("gpl-3.0", "free copyleft", "the gnu general public licen[cs]e is a free copyleft licen[cs]e for software and other kinds of works"),
+    ("lgpl", "redistribute it and or modify", "you can redistribute it and or modify it under the terms of the gnu lesser general public licen[cs]e"),
+    ("agpl-3.0", "network server software", "specifically designed to ensure cooperation with the community in the case of network server software"),
+    ("mpl-2.0", "source code form is subject", "this source code form is subject to the terms of the mozilla public licen[cs]e"),
+    ("epl-2.0", "accompanying materials", "this program and the accompanying materials are made available under the terms of the eclipse public licen[cs]e"),
+    ("wtfpl", "what the", "do what the [a-z]{4} you want to public licen[cs]e"),
+    ("postgresql", "without a written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("ncsa", "deal with the software", "to deal with the software without restriction including without limitation the rights"),
+    ("json", "used for good", "the software shall be used for good not evil"),
+    ("beerware", "buy me a beer", "you can buy me a beer in return"),
+    ("vim", "there are no restrictions", "there are no restrictions on distributing unmodified copies of vim"),
+    ("ofl-1.1", "reserved font name", "no modified version of the font software may use the reserved font name"),
+    ("cc-by-sa", "share adapted material", "if you share adapted material you produce .{0,20}the adapter s licen[cs]e you apply must be a creative commons"),
+    ("proprietary", "confidential and proprietary", "confidential and proprietary( information)?"),
+    ("proprietary", "unauthorized", "unauthorized (copying|reproduction|distribution) of this (file|software|document)"),
     ("cc0-1.0", "waived all copyright", "waived all copyright and related or neighbou?ring rights"),
 ]
 
 MARKS = [
     "licens", "licenc", "gpl", "cc0", "cc by", "creative commons", "spdx", "bsd", "public domain", "all rights",
-    "wtfpl", "cddl", "mpl", "apache", "released under", "distributed under", "published under", "available under", "provided under",
+    "wtfpl", "cddl", "mpl", "same terms as perl", "cecill", "rail", "polyform", "mulan psl", "odc by", "odc attribution",
+    "terms of", "conditions of", "covered by", "governed by", "apache", "released under", "distributed under", "published under", "available under", "provided under",
     *dict.fromkeys(keyword for _, keyword, _ in SENTENCES),
 ]
 """One of these stands in every text that any rule or phrase can match."""
@@ -184,8 +291,8 @@ MARKS = [
 def signature_rules() -> list[dict]:
     """All rules in order, the most telling use of a name first."""
     found = [(label, keyword, sure, use.format(f"(?:{name})")) for sure, use in USES for label, keyword, name in NAMES]
-    found += [(label, "spdx", 1.0, place.format(f"(?:{name})")) for place in SPDX_PLACES for label, name in SPDX_IDS]
-    found += [(label, keyword, 0.9, LICENSING.format(f"(?:{name})")) for label, keyword, name in SHORT_NAMES]
+    found += [(label, "spdx", 1.0, SPDX_FIRST.format(f"(?:{name})")) for label, name in SPDX_IDS]
+    found += [(label, keyword, 0.9, use.format(f"(?:{name})")) for use in LICENSINGS for label, keyword, name in SHORT_NAMES]
     found += [(label, keyword, 0.95, sentence) for label, keyword, sentence in SENTENCES]
     return [
         {"rule": i, "label": label, "keyword": keyword, "confidence": sure, "pattern": pattern}
@@ -220,6 +327,16 @@ def _detections(norm: Column) -> Column:
     )))
 
 
+def _other_identifiers(text: Column) -> Column:
+    """Labels of the identifiers that follow the first one in SPDX expressions, however long these are."""
+    lines = F.array_join(F.regexp_extract_all(text, F.lit(SPDX_TAG), F.lit(1)), " ; ")
+    norm = F.concat(F.lit(" "), F.lower(F.regexp_replace(lines, SEPARATORS, " ")), F.lit(" "))
+    return _let(norm, lambda line: F.filter(
+        F.array(*[F.when(F.rlike(line, F.lit(SPDX_OTHER.format(f"(?:{name})"))), F.lit(label)) for label, name in SPDX_IDS]),
+        lambda label: label.isNotNull(),
+    ))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence labels of every document.
 
@@ -229,19 +346,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     and the labels of all detections that remain; distinct, sorted and joined
     by commas) and ``score``, the confidence of the surest detection, 0
     without any. Null and empty texts have no words and no labels. Each row is
-    judged by itself, repeated ones too.
+    judged by itself, repeated ones too. A very long text takes about a hundred
+    times its size in one task's memory.
     """
     words = F.trim(F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), SEPARATORS, " ")))
     blanks = F.octet_length("words") - F.octet_length(F.replace(F.col("words"), F.lit(" "), F.lit("")))
     marked = reduce(or_, [F.contains("words", F.lit(mark)) for mark in MARKS])
     base = F.lit("|".join(PHRASES))
-    read = docs.select("doc_id", F.monotonically_increasing_id().alias("row_no"), words.alias("words")).select(
+    read = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"), words.alias("words")).select(
         "doc_id", "row_no",
         F.when(F.col("words") == "", 0).otherwise(blanks + 1).cast("long").alias("n_words"),
         F.when(marked, F.concat(F.lit(" "), "words", F.lit(" "))).alias("norm"),
+        F.when(F.contains("words", F.lit("spdx")), _other_identifiers(F.col("text"))).otherwise(F.array().cast("array<string>")).alias("others"),
     )
     found = read.select(
-        "doc_id", "row_no", "n_words",
+        "doc_id", "row_no", "n_words", "others",
         F.when(F.col("norm").isNotNull(), places(F.col("norm"), base)).alias("places"),
         F.filter(F.array(*[F.when(F.contains("norm", F.lit(f" {p} ")), F.lit(label)) for p, label in PHRASES.items()]), lambda x: x.isNotNull()).alias("base"),
         F.when(F.col("norm").isNotNull(), _detections(F.col("norm"))).alias("found"),
@@ -251,13 +370,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_base"),
         F.try_element_at("places", F.lit(1))["start"].cast("long").alias("first_word"),
         F.try_element_at("places", F.lit(-1))["start"].cast("long").alias("last_word"),
-        "base",
+        "base", "others",
         F.explode_outer("found").alias("hit"),
     )
     order = Window.partitionBy("row_no").orderBy("hit.start", F.col("hit.stop").desc(), "hit.rule")
     reached = F.max("hit.stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     alone = F.coalesce(F.col("hit.stop") > reached, F.col("hit").isNotNull())
-    labels = F.array_sort(F.array_union(F.first("base"), F.collect_set(F.when(F.col("alone"), F.col("hit.label")))))
+    labels = F.array_sort(F.array_union(
+        F.array_union(F.first("base"), F.first("others")), F.collect_set(F.when(F.col("alone"), F.col("hit.label")))
+    ))
     return (
         rows.withColumn("alone", alone)
         .groupBy("row_no")

@@ -27,10 +27,13 @@ from sellerlens.llm.wordhash import (
     word_bounds,
 )
 
-MIN_WORDS = 8
+MIN_WORDS = 20
+"""Shorter sentences are common phrases more often than copies; they count together with those after them."""
+
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
 
+
 def _unit_heads(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Numbers of the words that begin a unit: after a line break, or a full stop and a blank."""
     breaks = data == 10
@@ -94,7 +97,8 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     regard to ASCII case, blanks and punctuation. Null and empty texts, and
     texts of under ``min_words`` words, have no units. A document is known by
     its id and text, so a repeated row counts once and keeps its text; a null
-    id ranks last.
+    id ranks last. A very long text takes about thirty times its size in one
+    task's memory.
     """
     units = stored(text_units(docs.select("doc_id", _text_key(), "text"), min_words), "units")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
@@ -116,9 +120,26 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     )
 
 
+def cut_listing(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The stretches cut out of each document, with size and checksum of the text that is left.
+
+    Repeated rows are listed once.
+    """
+    stretches = stored(repeated_stretches(docs, min_words), "repeated-stretches")
+    cut = _cut_texts(docs.select("doc_id", _text_key(), "text"), stretches)
+    left = cut.select("doc_id", "text_key", F.length("text").alias("chars_left"), F.crc32("text").alias("left_crc32"))
+    left = left.dropDuplicates(["doc_id", "text_key"]).withColumnsRenamed({"doc_id": "id", "text_key": "key"})
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return stretches.join(left, same).drop("text_key", "id", "key")
+
+
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated stretches cut out of ``text``; all rows and columns stay."""
-    cuts = repeated_stretches(docs, min_words).groupBy("doc_id", "text_key").agg(
+    return _cut_texts(docs, repeated_stretches(docs, min_words))
+
+
+def _cut_texts(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    cuts = stretches.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts")
     )
 

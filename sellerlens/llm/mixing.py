@@ -91,10 +91,11 @@ def _cut(times: DataFrame, total: float) -> float:
     number = F.floor(F.least(F.col("finish"), F.lit(2.0)) * RANGES)
     upto = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     edge = (
-        times.groupBy(number.alias("range")).agg(F.sum("size").alias("words"))
+        times.groupBy(number.alias("range")).agg(F.sum("size").alias("words"), F.max("finish").alias("last"))
         .withColumn("spent", F.sum("words").over(upto) - F.col("words"))
+        .withColumn("before", F.max("last").over(upto.rowsBetween(Window.unboundedPreceding, -1)))
         .filter(F.col("spent") + F.col("words") > total)
-        .agg(F.min_by(F.struct("range", "spent"), "range")).first()[0]
+        .agg(F.min_by(F.struct("range", "spent", "before"), "range")).first()[0]
     )
     if edge is None:
         return float("inf")
@@ -106,7 +107,9 @@ def _cut(times: DataFrame, total: float) -> float:
         .filter(F.col("spent") <= total)
         .agg(F.max("finish")).first()[0]
     )
-    return last if last is not None else edge["range"] / RANGES - 0.5 / RANGES
+    if last is None:  # nothing of this range fits, so the mix ends with the one before
+        last = edge["before"]
+    return last if last is not None else -1.0
 
 
 def mix_sources(

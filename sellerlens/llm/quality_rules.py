@@ -33,6 +33,13 @@ def rejection_rules() -> dict[str, Column]:
     def count(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
+    def share(pattern: str, most: float) -> Column:
+        """More matches than ``most`` for every word."""
+        return count(pattern) > n_words * most
+
+    def any_of(*parts: str) -> Column:
+        return reduce(or_, [F.contains(text, F.lit(p)) for p in parts])
+
     return {
         # Spam and broken tables: a symbol for every four words.
         "symbols": F.col("n_symbols") * 4 > n_words,
@@ -46,20 +53,64 @@ def rejection_rules() -> dict[str, Column]:
         "digits": count("[0-9]") * 3 > F.length(text),
         # One line in three breaks off.
         "cut_lines": F.contains(text, F.lit("...\n")) & (count(r"\.\.\.\n") * 3 > count("\n")),
-        # Placeholder text and markup left over from a page.
-        "leftovers": reduce(or_, [F.contains(text, F.lit(x)) for x in ("orem ipsum", "javascript:", "{{", "</div>", "</span>", "<script")]),
+        # Placeholder text.
+        "placeholders": any_of("orem ipsum", "TODO: write", "[insert ", "Your text here"),
+        # Markup left over from a page.
+        "markup": any_of("</div>", "</span>", "</td>", "<script", "<style", "&nbsp;&nbsp;"),
+        # Templates that nobody filled in.
+        "templates": any_of("{{", "{%", "<%=", "${"),
+        # Program code in place of prose.
+        "code": any_of("javascript:", "function(", "var _", "document.getElementById", "#include <"),
+        # Messages of a site in place of its page.
+        "site_messages": (n_words < 100) & text.rlike(
+            r"(?i)(enable javascript|page not found|access denied|verify you are human|session has expired|cookies are disabled)"
+        ),
+        # Text decoded with the wrong character set.
+        "wrong_encoding": any_of("\ufffd\ufffd", "Ã©", "Ã¨", "Ã¼", "Ã¶", "Ã¤", "â€™", "â€œ"),
+        # Control characters, as in binary data.
+        "control_characters": text.rlike(r"[\x00-\x08\x0E-\x1F]{2}"),
+        # A link for every ten words.
+        "links": F.contains(text, F.lit("://")) & share("https?://", 0.1),
+        # A mail address for every ten words.
+        "addresses": F.contains(text, F.lit("@")) & share(r"[\w.]@[\w-]", 0.1),
+        # Menus and breadcrumbs: a separator for every five words.
+        "menus": share("[»›•·→]", 0.2),
+        # Lists: most lines begin with a bullet.
+        "bullets": (count("\n") >= 5) & (count(r"(?m)^[ \t]*[-*•·–] ") * 10 > (count("\n") + 1) * 9),
+        # One character many times over, as in drawn lines.
+        "long_runs": text.rlike(r"([^\s.0])\1{29}"),
+        # Shouting: an exclamation or question mark for every four words.
+        "shouting": share("[!?]", 0.25),
+        # Keyword lists: a comma after nearly every word, and no sentence.
+        "keyword_lists": (n_words >= 20) & share(",", 0.8) & ~text.rlike(r"[.!?]\s"),
+        # Hex dumps and keys: a long word of hex digits for every ten words.
+        "hex_dumps": share(r"\b(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}\b", 0.1),
+        # Hardly any letters.
+        "few_letters": count(r"\p{L}") * 2 < F.col("word_chars"),
     }
 
 
-def rule_order(counted: DataFrame, rules: dict[str, Column], rows: int = SAMPLE_ROWS) -> list[str]:
+def rule_sample(docs: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 42) -> DataFrame:
+    """About ``rows`` random documents that pass the base rules, with their counts.
+
+    Base rules come before the cascade, so its rules only meet what passes them.
+    """
+    share = min(1.0, 1.5 * rows / max(docs.count(), 1))
+    counted = quality_counts(docs.sample(share, seed))
+    return stored(counted.filter(~base_failure()).limit(rows), "rule-sample")
+
+
+def base_failure() -> Column:
+    """Whether a text has under ten words, or over a fifth of them in repeated windows."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
+def rule_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     """Names of the rules, the highest rejection per second first.
 
-    Each rule is timed on the same ``rows`` documents, less the time that
-    reading them takes. Rules that reject nothing come last, the cheapest
-    first.
+    Each rule is timed on the same documents, less the time that reading them
+    takes. Rules that reject nothing come last, the cheapest first.
     """
-    # One task reads file after file until it has enough rows.
-    sample = stored(counted.coalesce(1).limit(rows), "rule-sample")
 
     def timed(test: Column) -> tuple[float, int]:
         start = time.perf_counter()
@@ -144,13 +195,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``base_failed`` marks texts of under ten words and those in which over a
     fifth of the words stand in repeated windows of five. ``kept`` is false
     for them, else it is the verdict of the cascade. Null and empty texts
-    have no words and fail. Repeated rows are judged alike.
+    have no words and fail. Repeated rows are judged alike. A very long text
+    takes about a hundred times its size in one task's memory.
     """
     rules = rejection_rules()
-    counted = quality_counts(docs)
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    order = rule_order(rule_sample(docs), rules)
     return (
-        counted.withColumn("base_failed", failed)
-        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(cascade(rules, rule_order(counted, rules))))
+        quality_counts(docs).withColumn("base_failed", base_failure())
+        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(cascade(rules, order)))
         .drop("text")
     )

@@ -40,8 +40,8 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines and sentences to remove because an earlier document has them."""
-    return line_dedup.repeated_stretches(read_corpus(spark, tables_dir, "documents")).drop("text_key")
+    """Lines and sentences cut out because an earlier document has them, and what is left of each text."""
+    return line_dedup.cut_listing(read_corpus(spark, tables_dir, "documents"))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from sellerlens.llm.tables import task_count, whole_row
 from sellerlens.session import fresh_location
 
 TASK_BYTES = 128 << 20
-BUCKETS_PER_TASK = 4
+BUCKET_BYTES = 32 << 20
+LEAST_BUCKETS = 256
 
 
 def _shuffled(seed: int):
@@ -65,13 +66,15 @@ def shard_documents(
     named ``shard`` or ``slot`` are replaced. Rows with a null or repeated id
     are rows like any other; buckets follow the text too, so that many of them
     don't meet in one. An empty table gives no rows; empty and null texts are
-    kept.
+    kept. A very long text is held whole in one task, three times over. The
+    shards depend on the rows and the seed alone, not on the cluster's settings.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_col) + F.lit(1)), F.lit(0))).first()
     tasks = task_count(spark, size, TASK_BYTES)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(tasks * BUCKETS_PER_TASK))
+    buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(buckets))
     # One row per bucket, that is 24 bytes for at least 32 MB of text in a large corpus.
     offsets = docs.groupBy(bucket.alias("bucket")).count().select(
         "bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("before")

@@ -1,9 +1,11 @@
 """Web archives (WARC 1.1) as a Spark data source.
 
 ``format("warc")`` writes records as gzip members, one after the other, and
-reads archives back one file per task. Filters on header columns reach the
-reader, which unpacks the headers of a record first. The payload stays packed
-if the record is filtered out or the requested schema has no ``payload``.
+reads archives back one file per task, however their records are spread over
+gzip members. Filters on header columns reach the reader, which unpacks the
+headers of a record first. A payload isn't decoded if the record is filtered
+out or the requested schema has no ``payload``; where the archive states the
+size of its members, it isn't even unpacked. A broken archive raises an error.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -46,7 +49,8 @@ HEADERS = {
 """The header that stores each text column."""
 
 SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", payload_bytes bigint, payload binary"
-RECORD_DATE = "1970-01-01T00:00:00Z"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LONGEST_HEADERS = 1 << 20
 CHUNK = 1 << 14
 LISTING = "files.json"
 
@@ -62,47 +66,98 @@ def _member(record: bytes) -> bytes:
 def _record(row: dict) -> bytes:
     """A revisit has no payload of its own, but keeps the size and digest of the one it repeats."""
     payload = row["payload"] or b"" if row["record_type"] != "revisit" else b""
-    lines = ["WARC/1.1", f"WARC-Date: {RECORD_DATE}"]
+    lines = ["WARC/1.1", f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"]
+    lines += [f"WARC-Profile: {REVISIT_PROFILE}"] if row["record_type"] == "revisit" else []
     lines += [f"{header}: {row[name]}" for name, header in HEADERS.items() if row[name] is not None]
     lines += [f"X-Payload-Length: {row['payload_bytes']}", f"Content-Length: {len(payload)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
 
 def _columns(headers: bytes) -> dict:
-    lines = dict(line.split(": ", 1) for line in headers.decode().split("\r\n") if ": " in line)
-    length = int(lines.get("Content-Length", 0))
-    return {name: lines.get(header) for name, header in HEADERS.items()} | {
-        "payload_bytes": int(lines.get("X-Payload-Length", length)), "stored_bytes": length,
+    """Header columns of a record; header names are compared without case."""
+    lines = {}
+    for line in headers.decode("utf-8", "replace").split("\r\n"):
+        name, colon, value = line.partition(":")
+        if colon:
+            lines[name.strip().lower()] = value.strip()
+    if "content-length" not in lines:
+        raise ValueError("a record has no Content-Length")
+    length = int(lines["content-length"])
+    return {name: lines.get(header.lower()) for name, header in HEADERS.items()} | {
+        "payload_bytes": int(lines.get("x-payload-length", length)), "stored_bytes": length,
     }
 
 
-class _Packed:
-    """A gzip member of an open file, unpacked as far as needed."""
+class _Records:
+    """The records of an open archive, unpacked as far as needed.
 
-    def __init__(self, file, at: int):
-        file.seek(at)
-        self.file, self.at = file, at
-        self.unpacker = zlib.decompressobj(31)
-        self.packed = file.read(CHUNK)
-        self.stated = struct.unpack_from("<I", self.packed, 16)[0] if self.packed[3] & 4 and self.packed[12:14] == b"SL" else None
-
-    def unpack(self, most: int = 0) -> bytes:
-        """The next part of the record, of at most ``most`` bytes if that isn't 0."""
-        part = self.unpacker.decompress(self.packed, most)
-        self.packed = self.unpacker.unconsumed_tail
-        if not self.packed and not self.unpacker.eof:
-            self.packed = self.file.read(1 << 20)
-            if not self.packed and not part:
-                raise EOFError(f"the record at byte {self.at} is cut off")
-        return part
+    An archive is one text, whichever parts of it are gzip members. Only a
+    member that states its own size holds one record and can be stepped over.
+    """
 
-    def end(self) -> int:
-        """Where the next record begins; without a stated size the rest must be unpacked."""
-        if self.stated is not None:
-            return self.at + self.stated
-        while not self.unpacker.eof:
-            self.unpack(1 << 20)
-        return self.file.tell() - len(self.unpacker.unused_data)
+    def __init__(self, file):
+        self.file, self.data = file, b""
+        self.packed, self.unpacker = b"", None
+        self.next_member: int | None = None
+
+    def _more(self) -> bool:
+        """Unpack some more of the archive; false at its end."""
+        while True:
+            if not self.packed:
+                self.packed = self.file.read(CHUNK)
+                if not self.packed:
+                    if self.unpacker is not None:
+                        raise EOFError("the archive is cut off within a gzip member")
+                    return False
+            if self.unpacker is None:
+                if len(self.packed) < 20:
+                    self.packed += self.file.read(CHUNK)
+                at = self.file.tell() - len(self.packed)
+                sized = self.packed[3:4] == b"\x04" and self.packed[12:14] == b"SL"
+                self.next_member = at + struct.unpack_from("<I", self.packed, 16)[0] if sized else None
+                self.unpacker = zlib.decompressobj(31)
+            part = self.unpacker.decompress(self.packed, 1 << 20)
+            self.packed = self.unpacker.unconsumed_tail
+            if self.unpacker.eof:
+                self.packed, self.unpacker = self.unpacker.unused_data, None
+            if part:
+                self.data += part
+                return True
+
+    def headers(self) -> bytes | None:
+        """The headers of the next record, or None at the end of the archive."""
+        while True:
+            self.data = self.data.lstrip(b"\r\n")
+            found = self.data.find(b"\r\n\r\n")
+            if found >= 0:
+                headers, self.data = self.data[:found], self.data[found + 4 :]
+                if not headers.startswith(b"WARC/"):
+                    raise ValueError(f"no record begins with {headers[:20]!r}")
+                return headers
+            if len(self.data) > LONGEST_HEADERS:
+                raise ValueError("the headers of a record don't end")
+            if not self._more():
+                if self.data:
+                    raise EOFError("the archive ends within the headers of a record")
+                return None
+
+    def payload(self, size: int, wanted: bool) -> bytes | None:
+        """The next ``size`` bytes, or nothing but a step over them."""
+        if not wanted and self.next_member is not None:
+            self.file.seek(self.next_member)
+            self.data, self.packed, self.unpacker = b"", b"", None
+            return None
+        parts, left = [], size
+        while left > len(self.data):
+            left -= len(self.data)
+            if wanted:
+                parts.append(self.data)
+            self.data = b""
+            if not self._more():
+                raise EOFError("the archive ends within a record")
+        parts.append(self.data[:left])
+        self.data = self.data[left:]
+        return b"".join(parts) if wanted else None
 
 
 @dataclass
@@ -170,23 +225,13 @@ class _Reader(DataSourceReader):
             return
         fs, folder = pafs.FileSystem.from_uri(self.path)
         with fs.open_input_file(f"{folder}/{partition.name}") as file:
-            at, size = 0, file.size()
-            while at < size:
-                packed = _Packed(file, at)
-                data = packed.unpack(CHUNK)
-                while b"\r\n\r\n" not in data:
-                    data += packed.unpack(CHUNK)
-                headers, _, start = data.partition(b"\r\n\r\n")
+            records = _Records(file)
+            while (headers := records.headers()) is not None:
                 record = _columns(headers)
-                if self._wanted(record):
-                    if "payload" in self.columns:
-                        parts, held = [start], len(start)
-                        while held < record["stored_bytes"]:
-                            parts.append(packed.unpack())
-                            held += len(parts[-1])
-                        record["payload"] = b"".join(parts)[: record["stored_bytes"]]
+                kept = self._wanted(record)
+                record["payload"] = records.payload(record["stored_bytes"], kept and "payload" in self.columns)
+                if kept:
                     yield tuple(record[c] for c in self.columns)
-                at = packed.end()
 
 
 class WarcSource(DataSource):
@@ -218,7 +263,8 @@ def page_records(pages: DataFrame, revisit_from: int = 0) -> DataFrame:
     Of pages with equal content of at least ``revisit_from`` bytes, that with
     the smallest id is a response and the others revisit it. Repeated rows of
     that page are responses too. A page without an id gets a random record id
-    and never stands for others. Null content is empty.
+    and never stands for others. Null content is empty. A very long page takes
+    about four times its size in one task's memory.
     """
     content = F.coalesce("html", F.lit("")).cast("binary")
     read = pages.select("page_id", "url", content.alias("payload")).withColumn("sha1", F.sha1("payload"))

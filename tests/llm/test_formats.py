@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from sellerlens.llm import license_scan, warc
@@ -57,6 +59,49 @@ def test_payloads_come_back_unchanged(spark):
     assert [tuple(r) for r in one] == [(600_000, "u")]
 
 
+def made_up_archive(folder, pack) -> list[bytes]:
+    """Write three records as other tools do, with ``pack`` deciding how they are compressed."""
+    payloads = [b"first\r\n\r\nWARC/1.0", b"", b"third" * 50_000]
+    records = [
+        b"WARC/1.0\r\nWARC-Type: response\r\nwarc-record-id:<urn:%d>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (i, len(p), p)
+        for i, p in enumerate(payloads)
+    ]
+    folder.mkdir()
+    (folder / "crawl.warc.gz").write_bytes(pack(records))
+    return payloads
+
+
+PACKED = {
+    "one stream": lambda records: gzip.compress(b"".join(records)),
+    "a member each": lambda records: b"".join(map(gzip.compress, records)),
+    "members cut anywhere": lambda records: b"".join(gzip.compress(b"".join(records)[a : a + 777]) for a in range(0, 251_000, 777)),
+}
+
+
+@pytest.mark.parametrize("how", PACKED)
+def test_archives_of_other_tools(spark, tmp_path, how):
+    warc.register(spark)
+    payloads = made_up_archive(tmp_path / "a", PACKED[how])
+    archive = spark.read.format("warc").load(str(tmp_path / "a"))
+    assert [bytes(r.payload) for r in archive.orderBy("record_id").collect()] == payloads
+    assert [r.payload_bytes for r in archive.select("record_id", "payload_bytes").orderBy("record_id").collect()] == [*map(len, payloads)]
+    assert archive.filter("record_id = '<urn:2>'").count() == 1
+
+
+@pytest.mark.parametrize("broken", [
+    lambda records: gzip.compress(b"".join(records))[:-40],
+    lambda records: gzip.compress(b"".join(records)[:-400]),
+    lambda records: gzip.compress(b"no record at all"),
+    lambda records: gzip.compress(b"x" * 3_000_000),
+    lambda records: gzip.compress(records[0].replace(b"Content-Length: 17", b"Content-Length: 9999999")),
+])
+def test_broken_archives_raise_an_error(spark, tmp_path, broken):
+    warc.register(spark)
+    made_up_archive(tmp_path / "a", broken)
+    with pytest.raises(Exception, match="archive|record"):
+        spark.read.format("warc").load(str(tmp_path / "a")).collect()
+
+
 def test_base_phrases_against_a_word_scan(spark):
     rng = random.Random(2)
     pieces = ["Apache License", "apache  license,", "CC-BY", "cc by sa", "MIT\nLicense", "gnu General public LICENSE v3", "license", "apache", "some", "é", "GNU", "x1"]
@@ -91,6 +136,31 @@ def test_longer_detections_suppress_those_inside(spark):
     assert rows[2].score == 1.0 and rows[5].score == 0.0 and rows[1].score == 0.95
 
 
+def test_usual_notices_are_found_and_projects_are_not(spark):
+    texts = {
+        1: ("License: MIT", "mit"),
+        2: ("You may copy it under the terms of the GNU GPL.", "gpl"),
+        3: ("Our service is available under Apache Spark clusters.", ""),
+        4: ("SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR (Apache-2.0 WITH LLVM-exception) OR MIT", "apache-2.0,gpl-2.0,mit"),
+        5: ("license = BSD", "bsd"),
+        6: ("Everyone needs a driving license. MIT is a university.", ""),
+        7: ("Released under Apache, see the notice.", "apache"),
+        8: ("SPDX-License-Identifier: " + " OR ".join(["ISC"] * 25) + " OR Zlib", "isc,zlib"),
+        9: ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+        10: ("Business Source License 1.1; later the Elastic License 2.0", "busl-1.1,elastic-2.0"),
+    }
+    rows = license_scan.scan_licenses(documents(spark, {i: t for i, (t, _) in texts.items()}, odd=False)).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: labels for i, (_, labels) in texts.items()}
+    written = [*license_scan.NAMES, *license_scan.SPDX_IDS, *license_scan.SHORT_NAMES, *license_scan.SENTENCES]
+    assert len(written) >= 200
+
+
+def test_a_very_long_text_is_scanned_whole(spark):
+    text = "word " * 400_000 + "MIT License"
+    row = license_scan.scan_licenses(documents(spark, {1: text}, odd=False)).first()
+    assert (row.n_words, row.first_word, row.labels) == (400_002, 400_000, "mit")
+
+
 def matched_texts(pattern: str) -> list[str]:
     """Texts that ``pattern`` matches, with every alternative and with each optional part left out and put in."""
 
@@ -120,8 +190,6 @@ def matched_texts(pattern: str) -> list[str]:
 def test_licence_keywords_stand_in_every_matched_text():
     patterns = {(r["keyword"], r["pattern"]) for r in license_scan.signature_rules()}
     for keyword, pattern in patterns:
-        if pattern.startswith("(?<="):
-            continue  # identifiers after others, whose keyword stands before the match
         for text in matched_texts(pattern):
             assert keyword in text and any(mark in text for mark in license_scan.MARKS), (keyword, text)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import numpy as np
 import xxhash
@@ -22,9 +23,9 @@ def test_repeated_lines_are_cut_from_later_documents(spark):
         5: body[1], 6: "ééé ü " + shared,
     }
     docs = documents(spark, texts)
-    found = {(r.doc_id, texts[r.doc_id][r.start : r.stop].strip()) for r in line_dedup.repeated_stretches(docs).collect()}
+    found = {(r.doc_id, texts[r.doc_id][r.start : r.stop].strip()) for r in line_dedup.repeated_stretches(docs, 8).collect()}
     assert found == {(2, shared.upper()), (3, shared), (5, body[1])}
-    cut = line_dedup.without_repeats(docs)
+    cut = line_dedup.without_repeats(docs, 8)
     assert cut.columns == docs.columns and cut.count() == len(texts) + len(ODD_ROWS)
     after = {r.doc_id: r.text for r in cut.collect()}
     assert after[1] == texts[1] and after[4] == short and after[5] == ""
@@ -34,6 +35,19 @@ def test_repeated_lines_are_cut_from_later_documents(spark):
     assert line_dedup.repeated_stretches(empty(spark)).count() == 0
 
 
+def test_listing_describes_the_cut_texts(spark):
+    rng = random.Random(11)
+    shared = " ".join(words(rng, 30)) + "."
+    texts = {i: f"{prose(rng, 50)}\n{shared}\n{' '.join(words(rng, 25))}." for i in range(6)}
+    docs = documents(spark, texts)
+    cut = {r.doc_id: r.text for r in line_dedup.without_repeats(docs).collect()}
+    rows = line_dedup.cut_listing(docs).collect()
+    assert {r.doc_id for r in rows} == {1, 2, 3, 4, 5} and {r.kept_in for r in rows} == {0}
+    for r in rows:
+        assert texts[r.doc_id][r.start : r.stop].strip() == shared
+        assert (r.chars_left, r.left_crc32) == (len(cut[r.doc_id]), zlib.crc32(cut[r.doc_id].encode()))
+
+
 def test_inline_passage_of_short_sentences_is_found(spark):
     rng = random.Random(2)
     passage = " ".join(" ".join(words(rng, 3)) + "." for _ in range(20))
@@ -193,5 +207,9 @@ def test_benchmark_items_with_replaced_words(spark):
     clean = decontamination.without_contamination(docs, benchmark)
     assert clean.columns == docs.columns
     assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(map(str, [5, 7, *(r[0] for r in ODD_ROWS)]))
+    unnamed = spark.createDataFrame([(None, " ".join(items[2]))], benchmark.schema)
+    found = decontamination.contaminated_passages(docs, unnamed).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(3, None, 30), (8, None, 100)]
+    assert {r.doc_id for r in decontamination.without_contamination(docs, unnamed).collect()}.isdisjoint({3, 8})
     assert decontamination.contaminated_passages(empty(spark), benchmark).count() == 0
     assert decontamination.without_contamination(docs, benchmark.limit(0)).count() == docs.count()

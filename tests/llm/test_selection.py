@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from sellerlens.llm import mixing, quality_classifier, quality_rules, sharding
-from tests.llm.corpora import ODD_ROWS, documents, empty, prose
+from tests.llm.corpora import ODD_ROWS, documents, empty, prose, words
 
 BLANKS = r"[^\x20\x09-\x0D]+"
 
@@ -34,6 +35,30 @@ def test_shards_hold_every_row_once_in_gapless_slots(spark, texts):
     assert sorted(map(str, again)) == sorted(map(str, found))
 
 
+def test_shards_do_not_depend_on_settings(spark, texts):
+    docs = documents(spark, texts)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in ("4", "9", "300"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(str, sharding.shard_listing(sharding.shard_documents(docs)).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+    sizes = {r.doc_id: len((r.text or "").encode()) + 1 for r in docs.collect()}
+    crcs = {r.doc_id: zlib.crc32(r.text.encode()) if r.text is not None else None for r in docs.collect()}
+    for r in sharding.shard_listing(sharding.shard_documents(docs)).collect():
+        assert (r.size, r.text_crc32, r.law, r.grown_shard) == (sizes[r.doc_id], crcs[r.doc_id], "rows", None)
+
+
+def test_the_mix_ends_with_the_last_document_that_fits(spark):
+    # One long document finishes last and doesn't fit; the ranges before it are sparse.
+    times = spark.createDataFrame([(10, 0.2), (10, 0.50001), (10, 0.50002), (500, 0.9)], "size long, finish double")
+    assert mixing._cut(times, 40) == 0.50002
+    assert mixing._cut(times, 5) < 0.2 and mixing._cut(times, 530) == float("inf")
+
+
 def test_shards_are_shuffled(spark, texts):
     rows = sharding.shard_documents(documents(spark, texts, odd=False), shards=1).orderBy("slot").collect()
     ids = [r.doc_id for r in rows]
@@ -153,6 +178,30 @@ def test_rules_reject_junk_in_any_order(spark):
         assert [r.doc_id for r in passed if r.ok] == [0]
 
 
+def test_each_rule_rejects_its_own_kind_of_junk(spark):
+    """Made-up junk, one text for each rule, beside texts that only come near it."""
+    rng = random.Random(12)
+    clean = prose(rng, 60)
+    junk = {
+        "placeholders": clean + " Your text here", "markup": clean + "</div>", "templates": clean + " {{ name }}",
+        "code": clean + " function() { return; }", "site_messages": "Sorry, page not found. " + prose(rng, 20),
+        "wrong_encoding": clean + " cafÃ©", "control_characters": clean + "\x01\x02",
+        "links": " ".join(f"{w} https://{w}.example/" for w in words(rng, 20)), "addresses": " ".join(f"{w} {w}@{w}.example" for w in words(rng, 20)),
+        "menus": " » ".join(words(rng, 30)), "bullets": "\n".join("- " + prose(rng, 9).replace("\n", " ") for _ in range(12)),
+        "long_runs": clean + "_" * 40, "shouting": "! ".join(words(rng, 30)), "keyword_lists": ", ".join(words(rng, 40)),
+        "hex_dumps": " ".join(f"{w} {rng.randrange(16**20) | 10:020x}a1" for w in words(rng, 20)), "few_letters": " ".join("a (_)=(_)" for _ in range(30)),
+    }
+    near = [clean, clean + " https://a.example/ me@a.example", clean + "\n- one\n- two", clean + "! Really?", clean + " ----- 0000", "Ünï " + clean]
+    rules = quality_rules.rejection_rules()
+    assert len(rules) >= 20 and junk.keys() <= rules.keys()
+    counted = quality_rules.quality_counts(documents(spark, dict(enumerate([*junk.values(), *near])), odd=False))
+    rows = {r.doc_id: r for r in counted.select("doc_id", *[test.alias(name) for name, test in rules.items()]).collect()}
+    for i, name in enumerate(junk):
+        assert rows[i][name], name
+    for i in range(len(junk), len(rows)):
+        assert not any(tuple(rows[i])[1:]), (near[i - len(junk)], rows[i])
+
+
 def test_digits_and_capitals_count_between_small_letters(spark):
     rng = random.Random(6)
     lists = [
