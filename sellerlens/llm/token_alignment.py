@@ -105,34 +105,41 @@ class Aligner:
 
     def __init__(self, a: BytePairs, b: Pieces):
         self.a, self.b = a, b
-        self.lengths_a, self.lengths_b = ([len(t) for t in x.tokens] for x in (a, b))
-        self.size_a, self.size_b = np.array(self.lengths_a), np.array(self.lengths_b)
+        self.size_a, self.size_b = (np.array([len(t) for t in x.tokens]) for x in (a, b))
+        self.written = [f"{i}{end}" for x, ends in ((a, ",|"), (b, ",;")) for i in range(len(x.tokens)) for end in ends]
         self.starts_with_space = np.array([t[:1] == b" " for t in a.tokens])
         self.known: dict[tuple, tuple] = {}
 
-    def _align(self, a: tuple, b: tuple) -> tuple[str, int, list[int]]:
-        """Groups as text, their number, and the pairs of ids that overlap."""
-        size_a, size_b, width = self.lengths_a, self.lengths_b, len(self.lengths_b)
-        if len(a) == len(b) == 1:
-            return f"{a[0]}|{b[0]}", 1, [a[0] * width + b[0]]
-        pairs, text, groups = [], [], 0
-        i = j = from_i = from_j = 0
-        ahead = size_a[a[0]] - size_b[b[0]]  # bytes by which a's token ends after b's
-        while True:
-            pairs.append(a[i] * width + b[j])
-            if ahead < 0:
-                i += 1
-                ahead += size_a[a[i]]
-            elif ahead > 0:
-                j += 1
-                ahead -= size_b[b[j]]
-            else:
-                i, j, groups = i + 1, j + 1, groups + 1
-                text.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
-                if i == len(a):
-                    return ";".join(text), groups, pairs
-                from_i, from_j = i, j
-                ahead = size_a[a[i]] - size_b[b[j]]
+    def _align(self, a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> list[tuple[str, int, list[int]]]:
+        """For each window its groups as text, their number, and the pairs of ids that overlap.
+
+        Windows lie one after the other in ``a`` and ``b`` and begin at ``at_a``
+        and ``at_b``. A pair begins wherever a token of either side does, and a
+        group wherever both do.
+        """
+        start_a, start_b = (np.cumsum(size[ids]) - size[ids] for size, ids in ((self.size_a, a), (self.size_b, b)))
+        opens = np.zeros((2, int(start_a[-1] + self.size_a[a[-1]])), np.int8)
+        opens[0, start_a] = opens[1, start_b] = 1
+        links = np.flatnonzero(opens.any(axis=0))
+        nth_a, nth_b, group = (np.cumsum(x, dtype=np.int32) - 1 for x in (*opens, opens[0] & opens[1]))
+        pairs = (a[nth_a[links]] * len(self.size_b) + b[nth_b[links]]).tolist()
+        # Groups are written as "a1,a2|b1;", so each token's place follows from the groups before it.
+        group_a, group_b = group[start_a], group[start_b]
+        ends_a, ends_b = (np.append(g[1:] != g[:-1], True) for g in (group_a, group_b))
+        first_b = np.searchsorted(group_b, np.arange(group_b[-1] + 2))
+        last_a = np.searchsorted(group_a, np.arange(group_a[-1] + 1), "right")
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + first_b[group_a]] = 2 * a + ends_a
+        written[np.arange(len(b)) + last_a[group_b]] = 2 * (len(self.size_a) + b) + ends_b
+        pieces = list(map(self.written.__getitem__, written.tolist()))
+        cuts = (*((at_a + at_b).tolist()), len(pieces))
+        first = start_a[at_a]
+        pair_cuts = (*np.searchsorted(links, first).tolist(), len(pairs))
+        groups = np.diff(np.append(group[first], group[-1] + 1)).tolist()
+        return [
+            ("".join(pieces[x:y])[:-1], n, pairs[v:w])
+            for x, y, n, v, w in zip(cuts, cuts[1:], groups, pair_cuts, pair_cuts[1:])
+        ]
 
     def windows(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First tokens of all windows in ``a`` and ``b``, and at last their lengths; texts end at bytes ``ends``."""
@@ -164,16 +171,20 @@ class Aligner:
         keys = sequence_hashes(mix(a.astype(np.uint64)), at_a[:-1], at_a[1:])
         keys ^= mix(sequence_hashes(mix(b.astype(np.uint64)), at_b[:-1], at_b[1:]))
         _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
-        found = []
         list_a, list_b = a.tolist(), b.tolist()
-        for a0, a1, b0, b1 in zip(*(x[sample + s].tolist() for x in (at_a, at_b) for s in (0, 1))):
-            key = (tuple(list_a[a0:a1]), tuple(list_b[b0:b1]))
-            hit = self.known.get(key)
-            if hit is None:
-                hit = self._align(*key)
+        sizes_a, sizes_b = np.diff(at_a)[sample], np.diff(at_b)[sample]
+        first_a, first_b = at_a[sample], at_b[sample]
+        spans = zip(*(x.tolist() for x in (first_a, first_a + sizes_a, first_b, first_b + sizes_b)))
+        ids = [(tuple(list_a[a0:a1]), tuple(list_b[b0:b1])) for a0, a1, b0, b1 in spans]
+        found = list(map(self.known.get, ids))
+        new = np.array([i for i, hit in enumerate(found) if hit is None], np.int64)
+        if len(new):
+            own_a, own_b = (x[_spread(first[new], sizes[new])] for x, first, sizes in ((a, first_a, sizes_a), (b, first_b, sizes_b)))
+            aligned = self._align(own_a, own_b, _bounds(sizes_a[new])[:-1], _bounds(sizes_b[new])[:-1])
+            for i, hit in zip(new.tolist(), aligned):
+                found[i] = hit
                 if len(self.known) < REMEMBERED:
-                    self.known[key] = hit
-            found.append(hit)
+                    self.known[ids[i]] = hit
         groups = np.fromiter((f[1] for f in found), np.int64, len(found))
         sizes = np.fromiter((len(f[2]) for f in found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(f[2] for f in found), np.int64, sizes.sum())
