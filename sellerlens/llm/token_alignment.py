@@ -8,6 +8,7 @@ is worked out once for its two id tuples and remembered.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -216,9 +217,14 @@ def _alignments(byte_pairs: bytes, pieces: bytes):
     @F.arrow_udf(ALIGNED)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         aligner = _aligner(byte_pairs, pieces)
-        for batch in batches:
-            parts = [_as_structs(aligner.batch(pc.fill_null(part, "").to_pylist())) for _, part in text_slices(batch, 2 << 20)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
+        # The many remembered tuples form no cycles; searching them for some took a third of the time.
+        gc.disable()
+        try:
+            for batch in batches:
+                parts = [_as_structs(aligner.batch(pc.fill_null(part, "").to_pylist())) for _, part in text_slices(batch, 2 << 20)]
+                yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
+        finally:
+            gc.enable()
 
     return aligned
 
