@@ -8,8 +8,8 @@ panel rows is at least ``obs``, and it signed up on or before
 panel row with tenure in ``obs+1..obs+horizon``; a later return does not
 count.
 
-Plan: the known-seller panel is shuffled once by ``seller_id``; the
-position window and every per-seller aggregate (features, greatest tenure,
+Plan: the panel is shuffled by seller and month, which drops repeated rows,
+and once more by ``seller_id``; the position window and every per-seller aggregate (features, greatest tenure,
 label evidence) reuse that partitioning, so features, eligibility and label
 come out of one pass. A seller has at most one row per month, so no
 partition of the window can grow with the data.
