@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerlens.operators import bootstrap
+from sellerlens.operators import adjustment, bootstrap
 from sellerlens.operators import experiment as ex
 from sellerlens.plans.defaults import AS_OF
 from sellerlens.sources.tables import read_table
@@ -29,6 +29,11 @@ def run_gmv_bootstrap_interval(spark: SparkSession, tables_dir: str) -> DataFram
     return bootstrap.gmv_bootstrap_interval(_ab(spark, tables_dir))
 
 
+def run_ab_adjusted_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GMV lift with differences in seller quality, category, country and tier removed."""
+    return adjustment.adjusted_lift(_ab(spark, tables_dir), read_table(spark, tables_dir, "sellers"))
+
+
 def run_ab_welch_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch t-test of 90-day GMV."""
     return ex.ab_welch_test(_ab(spark, tables_dir))

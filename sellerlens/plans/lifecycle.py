@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerlens.operators import experiment, lifecycle, modeling
+from sellerlens.operators import experiment, lifecycle, modeling, potential, returns
 from sellerlens.operators.churn import NUMERIC_FEATURES
 from sellerlens.plans.defaults import AS_OF
 from sellerlens.session import checkpoint_root, ensure_checkpoint_dir
@@ -32,6 +32,16 @@ def run_churn_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.churn_snapshots(*_inputs(spark, tables_dir), AS_OF)
 
 
+def run_return_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers whose return rate is too high for their category to be chance."""
+    return returns.return_rate_outliers(*_inputs(spark, tables_dir))
+
+
+def run_high_potential_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Young sellers by the GMV expected of them, the top tenth marked."""
+    return potential.high_potential_sellers(*_inputs(spark, tables_dir), AS_OF)
+
+
 def queue_at_risk(spark: SparkSession, scores: DataFrame, as_of: str, path: str) -> None:
     """Put the sellers marked ``queued`` into the queue table at ``path``, one entry per seller and ``as_of``.
 
