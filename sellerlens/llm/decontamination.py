@@ -10,12 +10,14 @@ are aligned and compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerlens.llm.tables import stored
 from sellerlens.llm.wordhash import PUNCTUATION, mix, split_words, text_slices
 
 MASKS = ("11101011", "1101100111", "110010100111")
@@ -24,7 +26,8 @@ MASKS = ("11101011", "1101100111", "110010100111")
 MIN_WORDS = 13
 MIN_SHARE = 0.8
 MISMATCH = 2
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 16 << 20
+"""Benchmark text looked up in one pass; its index takes about ten times as much in each Python worker."""
 
 HITS = "array<struct<item_id: bigint, start_word: bigint, words: bigint, equal_words: bigint>>"
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (len(MASKS), 16), dtype=np.uint64) | np.uint64(1)
@@ -51,8 +54,8 @@ class SeedIndex:
         for m in range(len(MASKS)):
             found = [seed_hashes(w, m) for w in self.items]
             keys = np.concatenate([np.zeros(0, np.uint64), *found])
-            item = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in found]])
+            item = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])
+            place = np.concatenate([np.zeros(0, np.int32), *[np.arange(len(x), dtype=np.int32) for x in found]])
             order = np.argsort(keys, kind="stable")
             filled = np.zeros(1 << 22, bool)
             filled[keys >> np.uint64(42)] = True
@@ -70,6 +73,9 @@ class SeedIndex:
                 aligned.update(zip(item[a:b].tolist(), (p - place[a:b]).tolist()))
         best: dict[int, dict] = {}
         for item, shift in sorted(aligned):
+            common = min(len(self.items[item]), len(words) - shift) - max(0, -shift)
+            if item in best and common <= best[item]["equal_words"]:
+                continue  # too short to be better, as most alignments of repetitive texts
             found = self._overlap(words, self.items[item], shift)
             if found and found["equal_words"] > best.get(item, found | {"equal_words": 0})["equal_words"]:
                 best[item] = found | {"item_id": self.ids[item]}
@@ -101,11 +107,11 @@ def _finder(index) -> Column:
                 out += [index.value.hits(words.hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
             yield pa.array(out, kind)
 
-    return find
+    return find(F.col("text"))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> Column:
-    """Expression over ``docs``: every benchmark item found in ``text``, with place and length.
+def benchmark_lookups(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[Column]:
+    """Expressions that find benchmark items in ``text``, with place and length; each knows a block of the items.
 
     An overlap counts when at least 13 words are equal, or four fifths of a
     shorter item. Words are runs of ASCII letters, digits and non-ASCII
@@ -113,27 +119,37 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> Column:
     nothing. Items too short for the shortest mask (8 words) can't be told
     from chance and match nothing. Items without an id are found too, with a
     null ``item_id``. A very long text takes about fifty times its size in one
-    task's memory, and longer if it repeats few words. The benchmark is broadcast in blocks of
-    bounded size, each looked up in all documents.
+    task's memory.
+
+    A block has about ``block_bytes`` of text. Evaluate each in a pass of its
+    own: a task then holds one block, however large the benchmark is.
     """
-    spark = docs.sparkSession
+    context = benchmark.sparkSession.sparkContext
     items = benchmark.select("item_id", "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    found = []
+    blocks = 1 + size // block_bytes
+    lookups = []
     for b in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        index = spark.sparkContext.broadcast(SeedIndex([r["item_id"] for r in rows], [r["text"] for r in rows]))
-        found.append(_finder(index)(F.col("text")))
-    return found[0] if blocks == 1 else F.concat(*found)
+        lookups.append(_finder(context.broadcast(SeedIndex([r["item_id"] for r in rows], [r["text"] for r in rows]))))
+    return lookups
 
 
-def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document and benchmark item found in it; clean documents have none."""
-    found = docs.select("doc_id", "text").select("doc_id", F.explode(benchmark_overlaps(docs, benchmark)).alias("hit"))
-    return found.select("doc_id", "hit.*")
+    texts = docs.select("doc_id", "text")
+    passes = [texts.select("doc_id", F.explode(lookup).alias("hit")) for lookup in benchmark_lookups(benchmark, block_bytes)]
+    return reduce(DataFrame.union, passes).select("doc_id", "hit.*")
+
 
+def without_contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents in which no benchmark item was found, with all their columns.
 
-def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns."""
-    return docs.filter(F.size(benchmark_overlaps(docs, benchmark)) == 0)
+    Between two blocks of the benchmark, the documents left are written to the
+    shared checkpoint folder.
+    """
+    first, *others = benchmark_lookups(benchmark, block_bytes)
+    clean = docs.filter(F.size(first) == 0)
+    for lookup in others:
+        clean = stored(clean, "clean-documents").filter(F.size(lookup) == 0)
+    return clean

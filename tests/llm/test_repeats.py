@@ -213,3 +213,49 @@ def test_benchmark_items_with_replaced_words(spark):
     assert {r.doc_id for r in decontamination.without_contamination(docs, unnamed).collect()}.isdisjoint({3, 8})
     assert decontamination.contaminated_passages(empty(spark), benchmark).count() == 0
     assert decontamination.without_contamination(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def best_overlap(text: list[str], item: list[str]) -> tuple[int, int, int] | None:
+    """Start, length and equal words of the best stretch over all ways to lay the item along the text that share a seed."""
+    best = None
+    for shift in range(-len(item), len(text)):
+        same = {j: text[j + shift] == w for j, w in enumerate(item) if 0 <= j + shift < len(text)}
+        if not any(all(same.get(j + k, False) for k, used in enumerate(m) if used == "1") and j + len(m) - 1 in same for m in decontamination.MASKS for j in same):
+            continue
+        stretches = [
+            (sum(1 if same[j] else -decontamination.MISMATCH for j in range(a, b)), -b, -a) for a in same for b in range(a + 1, max(same) + 2)
+        ]
+        _, b, a = max(stretches)
+        equal = sum(same[j] for j in range(-a, -b))
+        if equal >= min(13, 0.8 * len(item)) and (best is None or equal > best[2]):
+            best = (shift - a, a - b, equal)
+    return best
+
+
+def test_benchmark_overlaps_against_all_alignments(spark):
+    rng = random.Random(21)
+    items = {i: words(rng, rng.randint(8, 45)) for i in range(12)} | {12: ["so"] * 30, 13: ["so"] * 20 + words(rng, 10)}
+    texts = {}
+    for i in range(60):
+        item = rng.choice(list(items.values()))
+        a = rng.randint(0, len(item) // 2)
+        copy = [w if rng.random() > 0.15 else "other" for w in item[a : a + rng.randint(8, 45)]]
+        texts[i] = words(rng, rng.randint(0, 12)) + copy + words(rng, rng.randint(0, 12))
+    texts[60], texts[61] = ["so"] * 70, ["So"] * 12
+    expected = {(d, i): o for d, text in texts.items() for i, item in items.items() if (o := best_overlap([w.lower() for w in text], item))}
+    assert 20 < len({d for d, _ in expected}) < len(texts)
+    docs = documents(spark, {d: " ".join(text) for d, text in texts.items()}, odd=False)
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id bigint, text string")
+    for block in (decontamination.BLOCK_BYTES, 700):  # in one pass, and in several
+        rows = decontamination.contaminated_passages(docs, benchmark, block).collect()
+        assert {(r.doc_id, r.item_id): (r.start_word, r.words, r.equal_words) for r in rows} == expected and len(rows) == len(expected)
+        clean = decontamination.without_contamination(docs, benchmark, block)
+        assert {r.doc_id for r in clean.collect()} == texts.keys() - {d for d, _ in expected}
+
+
+def test_benchmark_lookup_in_a_very_long_repetitive_text(spark):
+    item = ["so"] * 60
+    docs = documents(spark, {1: "so " * 400_000, 2: "and " * 400_000}, odd=False)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    rows = decontamination.contaminated_passages(docs, benchmark).collect()
+    assert [(r.doc_id, r.words, r.equal_words) for r in rows] == [(1, 60, 60)]
