@@ -157,13 +157,20 @@ class Aligner:
     def batch(self, texts: list[str]) -> dict[str, object]:
         """Alignment of every text; one that either tokenizer can't restore has no tokens."""
         ids_a, ids_b = self.a.encode(texts), self.b.encode(texts)
+        lengths = np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
             whole = b" " + text.encode()
-            for ids, tokens in ((ids_a, self.a.tokens), (ids_b, self.b.tokens)):
-                if not text or b"".join(map(tokens.__getitem__, ids[k])) != whole:
-                    ids_a[k] = ids_b[k] = []
+            if text and b"".join(map(self.b.tokens.__getitem__, ids_b[k])) == whole:
+                lengths[k] = len(whole)
+            else:
+                ids_a[k] = ids_b[k] = []
         n_a, n_b = (np.fromiter(map(len, x), np.int64, len(texts)) for x in (ids_a, ids_b))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        all_a, all_b = (tuple(chain.from_iterable(ids)) for ids in (ids_a, ids_b))
+        a, b = (np.fromiter(ids, np.int64, len(ids)) for ids in (all_a, all_b))
+        # Byte pairs are parts of the text in its order, so they restore it if none of its bytes is missing.
+        restored = np.diff(_bounds(self.size_a[a])[_bounds(n_a)]) == lengths
+        if not restored.all():
+            return self.batch([t if whole else "" for t, whole in zip(texts, restored)])
         out = {"n_a": n_a, "n_b": n_b}
         if not len(a):
             none = np.zeros(len(texts), np.int64)
@@ -172,11 +179,10 @@ class Aligner:
         keys = sequence_hashes(mix(a.astype(np.uint64)), at_a[:-1], at_a[1:])
         keys ^= mix(sequence_hashes(mix(b.astype(np.uint64)), at_b[:-1], at_b[1:]))
         _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
-        list_a, list_b = a.tolist(), b.tolist()
         sizes_a, sizes_b = np.diff(at_a)[sample], np.diff(at_b)[sample]
         first_a, first_b = at_a[sample], at_b[sample]
         spans = zip(*(x.tolist() for x in (first_a, first_a + sizes_a, first_b, first_b + sizes_b)))
-        ids = [(tuple(list_a[a0:a1]), tuple(list_b[b0:b1])) for a0, a1, b0, b1 in spans]
+        ids = [(all_a[a0:a1], all_b[b0:b1]) for a0, a1, b0, b1 in spans]
         found = list(map(self.known.get, ids))
         new = np.array([i for i, hit in enumerate(found) if hit is None], np.int64)
         if len(new):
@@ -186,15 +192,14 @@ class Aligner:
                 found[i] = hit
                 if len(self.known) < REMEMBERED:
                     self.known[ids[i]] = hit
-        groups = np.fromiter((f[1] for f in found), np.int64, len(found))
-        sizes = np.fromiter((len(f[2]) for f in found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(f[2] for f in found), np.int64, sizes.sum())
+        strings, groups, pairs = zip(*found)
+        groups, sizes = np.array(groups, np.int64), np.fromiter(map(len, pairs), np.int64, len(pairs))
+        flat = np.fromiter(chain.from_iterable(pairs), np.int64, sizes.sum())
         first = np.searchsorted(at_a, _bounds(n_a))
         links = flat[_spread((_bounds(sizes)[:-1])[which], sizes[which])]
         owner = np.repeat(np.searchsorted(first, np.arange(len(which)), "right") - 1, sizes[which])
         width = len(self.a.tokens) * len(self.b.tokens)
         codes, times = np.unique(owner * width + links, return_counts=True)
-        strings = [f[0] for f in found]
         places, cuts = which.tolist(), first.tolist()
         return out | {
             "n_groups": np.diff(_bounds(groups[which])[first]),
