@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sellerlens.session import fresh_location
-from sellerlens.sources.tables import read_table
+from sellerlens.sources.tables import read_table, stream_source
 from sellerlens.streaming import active_sellers, alerts, order_state
 from sellerlens.plans.panel import read_orders_table
 
@@ -50,7 +50,7 @@ def run_streaming_active_sellers_by_month(spark: SparkSession, tables_dir: str)
 def run_hourly_gmv_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours with unusually low GMV, from counts that a stream keeps over the order feed."""
     base = fresh_location(spark, "hourly_gmv_alerts")
-    q = alerts.start_hourly_gmv(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", file_glob="seller_orders.parquet")
+    q = alerts.start_hourly_gmv(spark, stream_source(tables_dir, "seller_orders"), f"{base}/table", f"{base}/checkpoint", file_glob="*")
     q.awaitTermination()
     return alerts.read_hourly_alerts(spark, f"{base}/table")
 
