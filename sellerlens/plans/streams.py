@@ -58,7 +58,7 @@ def run_hourly_gmv_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_silent_seller_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sellers that went two weeks without an order, from order days that a stream keeps."""
     base = fresh_location(spark, "silent_seller_alerts")
-    q = alerts.start_seller_days(spark, tables_dir, f"{base}/table", f"{base}/checkpoint", file_glob="seller_orders.parquet")
+    q = alerts.start_seller_days(spark, stream_source(tables_dir, "seller_orders"), f"{base}/table", f"{base}/checkpoint", file_glob="*")
     q.awaitTermination()
     return alerts.read_silences(spark, f"{base}/table")
 

@@ -38,6 +38,7 @@ def folders(spark, tmp_path_factory):
     ("job", "columns", "expected"),
     [
         (streams.run_hourly_gmv_alerts, ["hour", "orders"], {(NOON, 1), (LATER, 1)}),
+        (streams.run_silent_seller_alerts, ["seller_id", "last_order_ts"], {("a", NOON)}),
     ],
 )
 def test_streams_read_every_part_file(spark, folders, job, columns, expected):
