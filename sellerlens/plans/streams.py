@@ -41,7 +41,7 @@ def run_streaming_active_sellers_by_month(spark: SparkSession, tables_dir: str)
     """Monthly active-seller table maintained by a stream over the panel."""
     base = fresh_location(spark, "streaming_active_sellers_by_month")
     q = active_sellers.start_active_sellers_by_month(
-        spark, tables_dir, f"{base}/table", f"{base}/checkpoint", file_glob="monthly_metrics.parquet"
+        spark, stream_source(tables_dir, "monthly_metrics"), f"{base}/table", f"{base}/checkpoint", file_glob="*"
     )
     q.awaitTermination()
     return active_sellers.read_active_sellers_table(spark, f"{base}/table")
