@@ -14,7 +14,7 @@ def run_streaming_order_state(spark: SparkSession, tables_dir: str) -> DataFrame
     """Current order state maintained by a stream over the order feed."""
     base = fresh_location(spark, "streaming_order_state")
     q = order_state.start_order_state(
-        spark, tables_dir, f"{base}/orders", f"{base}/checkpoint", file_glob="seller_orders.parquet"
+        spark, stream_source(tables_dir, "seller_orders"), f"{base}/orders", f"{base}/checkpoint", file_glob="*"
     )
     q.awaitTermination()
     return read_orders_table(spark, f"{base}/orders")
