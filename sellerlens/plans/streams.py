@@ -25,13 +25,13 @@ def run_streaming_seller_month_panel(spark: SparkSession, tables_dir: str) -> Da
     base = fresh_location(spark, "streaming_seller_month_panel")
     q = order_state.start_seller_month_panel(
         spark,
-        tables_dir,
+        stream_source(tables_dir, "seller_orders"),
         read_table(spark, tables_dir, "ad_spend"),
         read_table(spark, tables_dir, "sellers"),
         f"{base}/orders",
         f"{base}/panel",
         f"{base}/checkpoint",
-        file_glob="seller_orders.parquet",
+        file_glob="*",
     )
     q.awaitTermination()
     return order_state.read_panel_table(spark, f"{base}/panel")

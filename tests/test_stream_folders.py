@@ -41,6 +41,7 @@ def folders(spark, tmp_path_factory):
         (streams.run_silent_seller_alerts, ["seller_id", "last_order_ts"], {("a", NOON)}),
         (streams.run_streaming_active_sellers_by_month, ["month", "active_sellers", "orders"], {(MONTH, 2, 2)}),
         (streams.run_streaming_order_state, ["order_id", "order_ts"], {(1, NOON), (2, LATER)}),
+        (streams.run_streaming_seller_month_panel, ["seller_id", "month", "orders"], {("a", MONTH, 1), ("b", MONTH, 1)}),
     ],
 )
 def test_streams_read_every_part_file(spark, folders, job, columns, expected):
