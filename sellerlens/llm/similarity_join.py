@@ -108,10 +108,11 @@ def _spare(n: str | Column, percent: int) -> Column:
 
 
 def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
-    """``(token, node, n, sketch, place)``: the first runs of each node, rarest first.
+    """``(token, before, node, n, sketch, place)``: the first runs of each node, rarest first.
 
     A run that only one node has can't be shared. Such runs come first and
-    are left out, but they count in ``place``.
+    are left out, but they count in ``place``. ``before`` is the run that
+    precedes in the same node, null for its first.
     """
     tokens = nodes.select("node", "n", F.explode("low").alias("token"))
     common = tokens.groupBy("token").count().filter("count > 1")
@@ -124,10 +125,11 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
         "node", "n", "sketch", is_counted.cast("long").alias("alone"), "shared"
     )
     inside = F.greatest(_spare("n", percent) + 1 - F.col("alone"), F.lit(0)).cast("int")
+    steps = F.transform("tokens", lambda t, i: F.struct(t.alias("token"), F.get("tokens", i - 1).alias("before")))
     return (
-        prefixes.select("node", "n", "sketch", "alone", F.slice("shared", F.lit(1), inside).alias("shared"))
-        .select("node", "n", "sketch", "alone", F.posexplode("shared").alias("i", "entry"))
-        .select("entry.token", "node", "n", "sketch", (F.col("i") + F.col("alone")).alias("place"))
+        prefixes.select("node", "n", "sketch", "alone", F.slice("shared.token", F.lit(1), inside).alias("tokens"))
+        .select("node", "n", "sketch", "alone", F.posexplode(steps).alias("i", "entry"))
+        .select("entry.token", "entry.before", "node", "n", "sketch", (F.col("i") + F.col("alone")).alias("place"))
     )
 
 
@@ -154,9 +156,10 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
     needed = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = nodes.select("node", "id", "sum1", "sum2").join(needed, "node", "left_semi")
     # Ids may be null or repeated, so the sums have the last word.
+    # Were the function deterministic, a null check on the sums would hash every text before this join.
     texts = docs.join(needed.select("id").distinct(), docs["doc_id"].eqNullSafe(F.col("id")), "left_semi")
     sets = (
-        texts.select(_marks(words, 0)("text").alias("m"))
+        texts.select(_marks(words, 0).asNondeterministic()("text").alias("m"))
         .select("m.sum1", "m.sum2", F.col("m.low").alias("runs")).join(needed, ["sum1", "sum2"])
         .groupBy("node").agg(F.any_value("runs").alias("runs"))
     )
@@ -170,6 +173,22 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
     )
 
 
+def _meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of a loose node and any other outside its group that have a run in common.
+
+    Near copies have hundreds of runs in common, most of them one after the
+    other. A pair meets only at the first of such a sequence: where the same
+    run precedes in both nodes, they have met there already.
+    """
+    once = ~F.col("y.loose") | (F.col("x.node") < F.col("y.node"))
+    new = ~F.coalesce(F.col("x.before") == F.col("y.before"), F.lit(False))
+    return (
+        placed.filter("loose").alias("x").join(placed.alias("y"), "token")
+        .filter((F.col("x.root") != F.col("y.root")) & once & new & _possible(percent))
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    )
+
+
 def similar_links(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes connected by similar pairs."""
     places = stored(_prefixes(nodes, percent), "similar/prefixes")
@@ -188,13 +207,8 @@ def similar_links(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -
     )
     # Under each run, the nodes outside its hub's group still have to meet all others.
     home = grouped.join(hubs.select("token", "node"), ["token", "node"], "left_semi").select("token", F.col("root").alias("home"))
-    loose = grouped.join(home, "token").filter("root <> home")
-    rest = (
-        loose.alias("x").join(grouped.alias("y"), "token")
-        .filter((F.col("x.root") != F.col("y.root")) & _possible(percent))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        .distinct()
-    )
+    placed = grouped.join(home, "token").withColumn("loose", F.col("root") != F.col("home"))
+    rest = _meetings(placed, percent).distinct()
     known = roots.select(F.col("code").alias("a"), F.col("root").alias("b"))
     return known.union(_similar(rest, nodes, docs, words, percent))
 

@@ -136,6 +136,22 @@ def test_similar_groups_of_very_long_texts(spark):
     assert similarity_join.similar_groups(empty(spark)).count() == 0
 
 
+def test_near_copies_meet_once_per_sequence_of_shared_runs(spark):
+    """Pairs must not multiply with the length of the texts."""
+    runs = {1: range(100), 2: [t for t in range(100) if t != 50], 3: range(100)}
+    rows = [
+        (t, before, node, 1000, (0, 0, 0, 0), place, node, node != 3)
+        for node, tokens in runs.items()
+        for place, (before, t) in enumerate(zip([None, *tokens], tokens))
+    ]
+    schema = (
+        "token long, before long, node long, n long, sketch struct<s0: long, s1: long, s2: long, s3: long>, "
+        "place long, root long, loose boolean"
+    )
+    pairs = similarity_join._meetings(spark.createDataFrame(rows, schema), 80).collect()
+    assert Counter(map(tuple, pairs)) == {(1, 2): 2, (1, 3): 1, (2, 3): 2}
+
+
 # --- token alignment
 
 ODD_TEXTS = {
