streaming_seller_month_panel: compute each batch and its panel rows once

Symptom: The job cached the whole first batch, often years of orders, then went over it three more times. On later batches it rolled the orders up twice, and it shuffled every order by seller to find the rows to revise.
Evidence: On 4.4 million order rows, filling the cache was the longest stage, with 29 of 123 CPU seconds; the join with the touched rows took 26 more. On later batches the order table was read twice after the merge.
Fix: The first batch fills the order table, so the panel is rolled up from that table without a look back at the batch. Later batches sum orders up before the touched rows are picked, and tell the upsert which months they hold, so it needn't compute them to find out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 650 s, shuffle 5.00 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 1.48 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 4924 -> 2379 s, shuffle 31.53 -> 27.56 GB, spill 9.17 -> 0.00 GB, read 41.76 -> 8.87 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 587 -> 604 MB; with hot keys, at 1 GB of input CPU 857 -> 639 s, shuffle 4.92 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 1.47 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 847 -> 604 MB.

@@ -121,6 +121,7 @@ def upsert_latest(
     order_col: str,
     partition_col: str,
     mark: str | None = None,
+    parts: list | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``path``: per key, the row with the greatest ``order_col``.
 
@@ -130,14 +131,18 @@ def upsert_latest(
     empty batch changes nothing.
 
     The partitions that a batch touches are found from its partition column
-    alone; the first batch isn't read for them at all.
+    alone; the first batch isn't read for them at all. Callers that know them
+    name them in ``parts``, so that a computed batch isn't computed twice. It
+    must not have rows in any others.
     """
     columns = batch.columns
     group = list(dict.fromkeys([*keys, partition_col]))
     state = table_state(spark, path)
     rows = batch
     if state is not None:
-        touched = {_folder(partition_col, r[0]) for r in batch.select(partition_col).distinct().collect()}
+        if parts is None:
+            parts = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        touched = {_folder(partition_col, p) for p in parts}
         old = {f: v for f, v in state.folders.items() if f in touched}
         if old:
             rows = _read(spark, path, old).select(*[F.col(c).cast(batch.schema[c].dataType) for c in columns]).unionByName(batch)

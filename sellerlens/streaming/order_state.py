@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sellerlens import schemas
 from sellerlens.operators.panel import rollup_orders
 from sellerlens.plans.panel import ORDER_ID_RANGE_BITS, read_orders_table, upsert_orders
-from sellerlens.sources.upsert import next_number, read_current, upsert_latest
+from sellerlens.sources.upsert import next_number, read_current, table_exists, upsert_latest
 
 
 def order_stream(
@@ -76,35 +76,43 @@ def start_seller_month_panel(
     upserts them into the month-partitioned panel, newest micro-batch winning.
     A late row or a status change therefore revises its month.
 
-    Only the calendar months the batch touches (a short list) reach the
+    The first micro-batch fills the order state, so it touches every row of
+    it. It may be a history of years, and is read once and not cached.
+
+    Of later ones, only the calendar months they touch (a short list) reach the
     driver. They become range filters on ``order_ts`` and ``spend_date`` that
     Parquet applies to row-group statistics, so a batch of recent orders reads
     the recent part of the order state and of the ad ledger, not all of it.
+    Orders are summed up before the touched rows are picked, so that no join
+    shuffles single orders by seller.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        upsert_orders(session, orders_path, batch, range_bits)
-        touched = batch.select(
-            "seller_id", F.trunc(F.to_date("order_ts"), "month").alias("_m")
-        ).distinct()
-        months = [r["_m"] for r in touched.select("_m").distinct().collect()]
-        if not months:
+        if table_exists(session, orders_path):
+            batch = batch.persist()
+            upsert_orders(session, orders_path, batch, range_bits)
+            revise_touched(batch)
             batch.unpersist()
-            return
-        current = read_orders_table(session, orders_path).filter(in_months(F.col("order_ts"), months, "timestamp_ntz"))
-        affected = current.join(
-            touched,
-            (current["seller_id"] == touched["seller_id"])
-            & (F.trunc(F.to_date(current["order_ts"]), "month") == touched["_m"]),
-            "left_semi",
-        )
-        ads = ad_spend.filter(in_months(F.col("spend_date"), months, "date"))
+        else:
+            upsert_orders(session, orders_path, batch, range_bits)
+            if table_exists(session, orders_path):
+                revise(session, rollup_orders(read_orders_table(session, orders_path), ad_spend, sellers))
+
+    def revise_touched(batch: DataFrame) -> None:
+        touched = batch.select("seller_id", F.trunc(F.to_date("order_ts"), "month").alias("month")).distinct()
+        months = [r["month"] for r in touched.select("month").distinct().collect()]
+        if months:
+            orders = read_orders_table(batch.sparkSession, orders_path)
+            current = orders.filter(in_months(F.col("order_ts"), months, "timestamp_ntz"))
+            ads = ad_spend.filter(in_months(F.col("spend_date"), months, "date"))
+            rows = rollup_orders(current, ads, sellers).join(touched, ["seller_id", "month"], "left_semi")
+            revise(batch.sparkSession, rows, months)
+
+    def revise(session: SparkSession, rows: DataFrame, months: list[dt.date] | None = None) -> None:
         # Micro-batches are numbered anew with each checkpoint, the table's own states are not.
-        rows = rollup_orders(affected, ads, sellers).withColumn("_version", F.lit(next_number(session, panel_path)))
-        upsert_latest(session, panel_path, rows, ["seller_id", "month"], "_version", "month")
-        batch.unpersist()
+        numbered = rows.withColumn("_version", F.lit(next_number(session, panel_path)))
+        upsert_latest(session, panel_path, numbered, ["seller_id", "month"], "_version", "month", parts=months)
 
     return (
         order_stream(spark, source, max_files_per_trigger, file_glob)

@@ -82,6 +82,55 @@ def test_panel_stream_matches_batch_after_restart(spark, sf001):
     _same(order_state.read_panel_table(spark, f"{work}/panel"), panel.seller_month_panel(feed, ads, sellers))
 
 
+@pytest.fixture
+def cached(monkeypatch):
+    """Whether each batch of orders was cached when it was merged."""
+    seen = []
+
+    def merge(session, path, batch, bits):
+        seen.append(batch.storageLevel.useMemory)
+        upsert_orders(session, path, batch, bits)
+
+    monkeypatch.setattr(order_state, "upsert_orders", merge)
+    return seen
+
+
+def test_panel_stream_caches_no_first_batch(spark, tmp_path, cached):
+    """Made-up orders: none, some with a repeat and an unknown seller, one more of a known seller, one more of the unknown."""
+    src, month, t = str(tmp_path / "src"), dt.date(2025, 1, 1), dt.datetime(2025, 1, 5)
+    ads = spark.createDataFrame([("a", month, Decimal(3))], "seller_id string, spend_date date, spend decimal(18,2)")
+    sellers = spark.createDataFrame([(s, None, month, None, None, None, "Plus", None) for s in "ab"], schemas.SELLERS)
+    deliveries = [], [(1, "a", 5), (2, "b", 7), (2, "b", 7), (3, "x", 9)], [(4, "a", 1)], [(5, "x", 1)]
+    panels = []
+    for day, rows in enumerate(deliveries):
+        orders = [(i, s, t, Decimal(v), 1, "returned", None, t + dt.timedelta(days=day)) for i, s, v in rows]
+        spark.createDataFrame(orders, schemas.SELLER_ORDERS).write.mode("append").parquet(src)
+        order_state.start_seller_month_panel(
+            spark, src, ads, sellers, *[str(tmp_path / x) for x in ("orders", "panel", "checkpoint")], range_bits=12
+        ).awaitTermination()
+        if rows:
+            panel_rows = order_state.read_panel_table(spark, str(tmp_path / "panel")).collect()
+            panels.append({(r.seller_id, r.orders, int(r.gmv), r.returns, int(r.ads_spend)) for r in panel_rows})
+    after = {("a", 2, 6, 2, 3), ("b", 1, 7, 1, 0)}
+    assert panels == [{("a", 1, 5, 1, 3), ("b", 1, 7, 1, 0)}, after, after]
+    assert cached[-3:] == [False, True, True]
+
+
+def test_a_batch_with_known_partitions_is_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    for v in (1, 2):
+        batch = spark.createDataFrame([(1, v, 0), (2, v, 1)], "k int, v int, part int").mapInArrow(count, "k int, v int, part int")
+        upsert_latest(spark, str(tmp_path / "t"), batch, ["k"], "v", "part", parts=[0, 1, 7])
+    assert computed.value == 4
+    assert {tuple(r) for r in read_current(spark, str(tmp_path / "t")).collect()} == {(1, 2, 0), (2, 2, 1)}
+
+
 def test_active_sellers_stream_counts_late_rows(spark, sf001):
     work = tempfile.mkdtemp(prefix="active-stream-")
     src = os.path.join(work, "src")
