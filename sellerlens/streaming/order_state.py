streaming_order_state: don't cache the first batch, which is read once

Symptom: The job cached every batch of orders before merging it. The first batch is often years of orders, and merging it into a new table needs it only once.
Evidence: On 4.4 million order rows, filling the cache was the longest stage: 31 of 92 CPU seconds. The merge then went over the cached rows again.
Fix: Only batches that meet an existing table are cached, since these are needed twice: to find the order ranges they touch, and for the merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1180 -> 1007 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 1.87 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5242 -> 3955 s, shuffle 23.50 -> 23.50 GB, spill 7.35 -> 0.00 GB, read 22.06 -> 11.22 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1018 -> 885 s, shuffle 3.85 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 1.86 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -41,10 +41,14 @@ def start_order_state(
 
     Runs until the available input is consumed (``availableNow``); start it
     again with the same checkpoint to pick up new files.
+
+    The first micro-batch may be a history of years. It is read once only, so
+    it isn't cached.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if table_exists(batch.sparkSession, table_path):
+            batch = batch.persist()
         upsert_orders(batch.sparkSession, table_path, batch, range_bits)
         batch.unpersist()
 

@@ -95,6 +95,19 @@ def cached(monkeypatch):
     return seen
 
 
+def test_order_stream_caches_no_first_batch(spark, tmp_path, cached):
+    """Made-up orders: one delivered twice, then its change of status beside an older row that comes late."""
+    src, table, t = str(tmp_path / "src"), str(tmp_path / "table"), dt.datetime(2025, 1, 5)
+    states = []
+    for rows in ([(1, "completed", 1), (1, "completed", 1)], [(1, "returned", 2), (1, "open", 0), (2, "open", 0)]):
+        orders = [(i, "a", t, Decimal(5), 1, status, None, t + dt.timedelta(days=day)) for i, status, day in rows]
+        spark.createDataFrame(orders, schemas.SELLER_ORDERS).write.mode("append").parquet(src)
+        order_state.start_order_state(spark, src, table, str(tmp_path / "checkpoint")).awaitTermination()
+        states.append(sorted((r.order_id, r.status) for r in read_orders_table(spark, table).collect()))
+    assert states == [[(1, "completed")], [(1, "returned"), (2, "open")]]
+    assert cached == [False, True]
+
+
 def test_panel_stream_caches_no_first_batch(spark, tmp_path, cached):
     """Made-up orders: none, some with a repeat and an unknown seller, one more of a known seller, one more of the unknown."""
     src, month, t = str(tmp_path / "src"), dt.date(2025, 1, 1), dt.datetime(2025, 1, 5)
