hourly_gmv_alerts: read the order table once for hours and late orders

Symptom: The job cached the whole first batch of orders and went over it four more times. It then read the order table twice, once for the late orders and once for the hourly sums.
Evidence: On 4.4 million order rows, filling the cache was the longest stage, with 26 of 85 CPU seconds. The two reads of the order table took 8.4 million of 12.8 million rows read.
Fix: One pass over the order table sums punctual orders up by hour and keeps the late ones apart. The first batch fills that table, so it is neither cached nor looked at again. Later batches give only the spans of time they touch, from one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 634 s, shuffle 3.42 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 8.62 -> 1.80 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3482 -> 2023 s, shuffle 21.36 -> 21.29 GB, spill 0.00 -> 0.00 GB, read 51.90 -> 10.83 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 709 -> 453 s, shuffle 3.42 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 1.79 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -57,38 +57,60 @@ def start_hourly_gmv(
 
     The tables under ``table_path`` are ``orders`` (each order's first row),
     ``late`` and ``hours``. A batch recounts only the span of hours in which
-    its punctual orders were placed, which the grace period keeps short.
+    its punctual orders were placed, which the grace period keeps short. The
+    first batch may be a history of years: it touches every row of the new
+    table, and is read once and not cached.
     """
     late = F.col("ingested_at") > F.col("hour") + F.make_dt_interval(hours=F.lit(GRACE_HOURS + 1))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        session, orders_path = batch.sparkSession, f"{table_path}/orders"
         rows = batch.select(
             "order_id", "order_ts", "order_value", "ingested_at",
             hour_of(F.col("order_ts")).alias("hour"),
             (-elapsed(F.col("ingested_at"))).alias("earliness"),
             key_range(F.col("order_id"), range_bits).alias("id_range"),
+        )
+        if table_exists(session, orders_path):
+            rows = rows.persist()
+            upsert_latest(session, orders_path, rows, ["order_id"], "earliness", "id_range")
+            count(session, touched(read_current(session, orders_path), rows))
+            rows.unpersist()
+        else:
+            upsert_latest(session, orders_path, rows, ["order_id"], "earliness", "id_range")
+            if table_exists(session, orders_path):
+                count(session, read_current(session, orders_path))
+
+    def touched(orders: DataFrame, rows: DataFrame) -> DataFrame:
+        """Punctual orders of the hours that a batch's ``rows`` span, and orders that came late while it arrived."""
+        hour, arrival = F.when(~late, F.col("hour")), F.when(late, F.col("ingested_at"))
+        ends = rows.agg(*[end(time).cast("string") for time in (hour, arrival) for end in (F.min, F.max)]).first()
+        start, stop, since, until = [F.lit(end).cast("timestamp_ntz") for end in ends]
+        in_span, arrived = F.col("hour").between(start, stop), F.col("ingested_at").between(since, until)
+        # Parquet's statistics serve the first filter only, which has plain ranges.
+        return orders.filter(in_span | arrived).filter(F.when(late, arrived).otherwise(in_span))
+
+    def count(session: SparkSession, orders: DataFrame) -> None:
+        """Sum punctual orders up by hour and keep late ones apart, in one pass over ``orders``."""
+        found = orders.groupBy("hour", late.alias("late"), F.when(late, F.col("order_id")).alias("order_id")).agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("order_value").alias("gmv"),
+            F.min("order_ts").alias("order_ts"),
+            F.min("ingested_at").alias("ingested_at"),
         ).persist()
-        upsert_latest(session, f"{table_path}/orders", rows, ["order_id"], "earliness", "id_range")
-
-        overdue = rows.filter(late).select("order_id", "id_range").distinct()
-        ranges = [r["id_range"] for r in overdue.select("id_range").distinct().collect()]
-        if ranges:
-            first = read_current(session, f"{table_path}/orders", ranges).filter(late)
-            found = first.join(overdue, ["order_id", "id_range"], "left_semi")
-            upsert_latest(session, f"{table_path}/late", found, ["order_id"], "earliness", "id_range")
-
-        start, end = rows.filter(~late).agg(F.min("hour").cast("string"), F.max("hour").cast("string")).first()
-        if start is not None:
-            span = F.col("hour").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
-            counts = read_current(session, f"{table_path}/orders").filter(span & ~late).groupBy("hour").agg(
-                F.count(F.lit(1)).alias("orders"), F.sum("order_value").alias("gmv")
-            )
-            # Micro-batches are numbered anew with each checkpoint, the table's own states are not.
-            version = F.lit(next_number(session, f"{table_path}/hours"))
-            numbered = counts.withColumns({"_version": version, "month": F.trunc(F.to_date("hour"), "month")})
-            upsert_latest(session, f"{table_path}/hours", numbered, ["hour"], "_version", "month")
-        rows.unpersist()
+        overdue = found.filter("late").select(
+            "order_id", "order_ts", F.col("gmv").cast("decimal(18,2)").alias("order_value"), "ingested_at", "hour",
+            (-elapsed(F.col("ingested_at"))).alias("earliness"),
+            key_range(F.col("order_id"), range_bits).alias("id_range"),
+        )
+        upsert_latest(session, f"{table_path}/late", overdue, ["order_id"], "earliness", "id_range")
+        # Micro-batches are numbered anew with each checkpoint, the table's own states are not.
+        version = F.lit(next_number(session, f"{table_path}/hours"))
+        hours = found.filter("not late").select(
+            "hour", "orders", "gmv", version.alias("_version"), F.trunc(F.to_date("hour"), "month").alias("month")
+        )
+        upsert_latest(session, f"{table_path}/hours", hours, ["hour"], "_version", "month")
+        found.unpersist()
 
     return _run(order_stream(spark, source, max_files_per_trigger, file_glob), apply, checkpoint)
 

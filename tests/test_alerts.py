@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from sellerlens import schemas
+from sellerlens.sources.upsert import read_current, upsert_latest
 from sellerlens.streaming import alerts
 
 NOON = dt.datetime(2025, 3, 1, 12)
@@ -40,6 +41,40 @@ def test_late_orders_count_in_no_hour(spark, tmp_path):
     assert [r.order_id for r in alerts.read_late_orders(spark, table).collect()] == [4]
 
 
+def test_hours_and_late_orders_come_from_one_read(spark, tmp_path, monkeypatch):
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    reads, cached = [], []
+
+    def read(session, path, *args):
+        reads.append(path.split("/")[-1])
+        return read_current(session, path, *args)
+
+    def merge(session, path, batch, *args):
+        if path.endswith("/orders"):
+            cached.append(batch.storageLevel.useMemory)
+        upsert_latest(session, path, batch, *args)
+
+    monkeypatch.setattr(alerts, "read_current", read)
+    monkeypatch.setattr(alerts, "upsert_latest", merge)
+
+    def run():
+        reads.clear()
+        alerts.start_hourly_gmv(spark, src, table, str(tmp_path / "checkpoint"), range_bits=1).awaitTermination()
+        assert reads == ["orders"]
+        hours = {int((r.hour - NOON).total_seconds() / 3600): (r.orders, r.gmv) for r in alerts.read_hourly_alerts(spark, table).collect()}
+        return hours, sorted((r.order_id, r.order_value) for r in alerts.read_late_orders(spark, table).collect())
+
+    write_orders(spark, src, [(1, "a", 0, 0, 10), (2, "a", 1, 90, 5), (2, "a", 1, 90, 5), (3, "a", 1, 1, 4), (3, "a", 1, 90, 6)])
+    assert run() == ({0: (1, 10), 1: (1, 4)}, [(2, 5)])
+    # Late orders only: a new one, and a change of one that was in time.
+    write_orders(spark, src, [(9, "b", 0, 95, 7), (1, "a", 0, 95, 8)])
+    assert run() == ({0: (1, 10), 1: (1, 4)}, [(2, 5), (9, 7)])
+    # Orders in time only.
+    write_orders(spark, src, [(10, "b", 1, 2, 3)])
+    assert run() == ({0: (1, 10), 1: (2, 7)}, [(2, 5), (9, 7)])
+    assert cached == [False, True, True]
+
+
 def test_late_orders_correct_silences(spark, tmp_path):
     src, table = str(tmp_path / "src"), str(tmp_path / "table")
 
